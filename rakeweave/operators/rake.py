@@ -252,8 +252,12 @@ class _StateStore:
     def read_work(self, label: str) -> DataFrame:
         path = f"{self.root}/{label}"
         name = self._table_name(label)
+        # Bucketing lives in the catalog, not in the files: register the stored table again
+        # with its columns and bucket spec so the resumed sweep reads it co-partitioned.
+        stored = self.spark.read.parquet(path).schema
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.fields)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
             f"CLUSTERED BY (_pid) INTO {self.n} BUCKETS LOCATION '{path}'"
         )
         return self.spark.table(name)
