@@ -151,7 +151,7 @@ def upsert_current(spark: SparkSession, updates: DataFrame, path: str, keys: lis
     buckets = 64
     with_bucket = updates.withColumn("_bucket", F.pmod(F.xxhash64("area_code"), F.lit(buckets)).cast("int"))
     cols = updates.columns
-    if "_SUCCESS" in list_children(spark, path):
+    if any(n.startswith("_bucket=") for n in list_children(spark, path)):
         touched = with_bucket.select("_bucket").distinct()
         held = spark.read.parquet(path).join(touched, "_bucket", "left_semi")
         merged = current_cells(held.select(*cols, "_bucket").unionByName(with_bucket), keys)

@@ -39,6 +39,6 @@ class ArchiveStream:
 def stream_archive_expand(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Members of every listed archive that opens, expanded from the stream of file rows."""
     job = ArchiveStream(spark, out or scratch_path(spark, "stream_archives"))
-    stream = spark.readStream.schema(FILES_SCHEMA).option("pathGlobFilter", "archive_files*.parquet").parquet(folder)
+    stream = spark.readStream.schema(FILES_SCHEMA).parquet(f"{folder.rstrip('/')}/archive_files*.parquet")
     run_to_end(stream, job.handle, f"{job.out}/_checkpoint")
     return job.staged()

@@ -22,15 +22,16 @@ from pyspark.sql import functions as F
 from rakeweave.operators.validate import assist_delivery_rules, split_by_rules
 from rakeweave.plans.jobs import upsert_current
 from rakeweave.sources.crosstabs import DECLARED_SCHEMAS, cell_key
-from rakeweave.storage import list_children, scratch_path
+from rakeweave.storage import list_children, remove_own, scratch_path
 
 
 def read_delivery_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A delivered table read as a stream of new files under its declared schema."""
-    reader = spark.readStream.schema(DECLARED_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(DECLARED_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # The glob matches the table file itself or one folder per delivery (table_001.parquet, ...).
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -53,6 +54,7 @@ def _refresh_buckets(spark: SparkSession, current: str, touched: DataFrame, path
         spark.read.parquet(staged).repartition("_bucket").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(path)
     )
+    remove_own(spark, staged)
 
 
 def _area_totals(cur: DataFrame) -> DataFrame:
