@@ -8,20 +8,22 @@ cells without a target are dropped. One *sweep* applies every margin in order an
 Physical design, chosen for very large seeds:
 
 * Each margin is joined to the cells once. The join brings the target and a small group id
-  (the row number of the margin row within its partition keys), so sweeps need no joins.
+  (the row number of the margin row within its partition keys), so sweeps need no label joins.
 * Cells are hash-partitioned on the keys every *local* margin shares (area and sex in the
-  census), replaced by one stored numeric id. A local step is then a window sum over
-  (partition id, group id): no shuffle, one sort of narrow numeric rows.
-* A *global* margin (keys disjoint from the partition keys, such as the national margin) has
-  few groups by construction; its row count is checked against ``global_max_rows``. Its group
-  sums come from a partial aggregate and return to the cells as a broadcast join, so no group
-  is ever gathered into one task.
+  census), replaced by one stored numeric id, and kept as a narrow numeric table bucketed on
+  that id.
+* Within a sweep a cell's weight is its starting weight times one factor per step, so a sweep
+  is computed as *factor tables*: the group sums of each step are a partial aggregate of the
+  stored cells joined to the earlier steps' factors. Local groups aggregate inside their
+  partitions with no shuffle; a *global* margin (such as the national one, six groups) is a
+  small partial aggregate. Factor tables have one row per margin group; they are broadcast
+  when their row count is within a bound and otherwise joined co-partitioned. No sweep sorts
+  or shuffles the cells, and no group is ever gathered into one task.
 * Label columns are not carried through the sweeps. They are restored at the end by joining
   the group ids back to the margins. Only a column no margin knows is carried.
-* After the last local step of every sweep the working table is written under the state
-  folder (bucketed on the partition id, so the next sweep reads it co-partitioned). The
-  write cuts the lineage, survives lost executors, and is the restart point: a rerun with the
-  same state folder resumes after the last finished sweep.
+* The table at the end of every sweep is written under the state folder (bucketed, so the next
+  sweep reads it co-partitioned). The write cuts the lineage, survives lost executors, and is
+  the restart point: a rerun with the same state folder resumes after the last finished sweep.
 """
 
 from __future__ import annotations
@@ -42,9 +44,10 @@ from rakeweave.storage import list_children, scratch_path
 
 _log = logging.getLogger(__name__)
 
-_W = "_w"
-# Group ids of a local margin below this bound are packed with the partition id in one long.
+# Group ids of a local margin are packed with the dense partition id into one long key.
 _GROUP_SPAN = 1 << 20
+
+_W = "_w"
 _PREV = "_prev"
 
 
@@ -113,7 +116,7 @@ class _Plan:
         for i, m in enumerate(self.margins):
             local = bool(self.pk) and all(k in m.keys for k in self.pk)
             other = [k for k in m.keys if k not in self.pk] if local else list(m.keys)
-            g, t = f"_g{i}", f"_t{i}"
+            g, t, k = f"_g{i}", f"_t{i}", f"_k{i}"
             if local:
                 order = [F.col(k).asc_nulls_last() for k in other] or [F.lit(1)]
                 gid = F.row_number().over(Window.partitionBy(*self.pk).orderBy(*order))
@@ -130,7 +133,7 @@ class _Plan:
                 *m.keys, F.col(m.value).cast("double").alias(t), gid.cast("int").alias(g)
             )
             self.steps.append(
-                {"margin": m, "local": local, "g": g, "t": t, "keys": list(m.keys), "df": prepared}
+                {"margin": m, "local": local, "g": g, "t": t, "k": k, "keys": list(m.keys), "df": prepared}
             )
         covered: dict[str, int] = {}
         for i, s in enumerate(self.steps):
@@ -141,10 +144,11 @@ class _Plan:
         self.carried = [c for c in label_cols if c not in covered and c not in self.pk]
 
     def partition_ids(self, store: "_StateStore") -> DataFrame:
-        """A stored numeric id per distinct partition key, so sweeps sort on numbers only.
+        """A stored dense id (0..n-1) per distinct partition key.
 
-        The ids are unique but not dense; they are written once under the state folder and
-        reused on restart, so they never change within one fitting.
+        Ids are numbered per Spark partition and shifted by the row counts of the partitions
+        before it, so no single task orders the whole key list. They are written once under
+        the state folder and reused on restart, so they never change within one fitting.
         """
         if self.pids is None:
             if not self.pk:
@@ -157,36 +161,32 @@ class _Plan:
                     lambda: reduce(DataFrame.union, local)
                     .where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in self.pk]))
                     .distinct()
-                    .withColumn("_pid", F.monotonically_increasing_id())
+                    .withColumn("_mid", F.monotonically_increasing_id()),
+                    self.pk,
                 )
-        if self.pk:
-            max_pid = self.pids.agg(F.max("_pid")).first()[0] or 0
-        else:
-            max_pid = 0
-        max_g = max(
-            (s["df"].agg(F.max(s["g"])).first()[0] or 0 for s in self.steps if s["local"]), default=0
-        )
-        self.packable = max_pid < (1 << 62) // _GROUP_SPAN and max_g < _GROUP_SPAN
+        for s in self.steps:
+            if s["local"]:
+                widest = s["df"].agg(F.max(s["g"])).first()[0] or 0
+                if widest >= _GROUP_SPAN:
+                    raise ValueError(f"margin {s['margin'].name} has {widest} groups in one partition key")
+            key = (F.col("_pid") * F.lit(_GROUP_SPAN) + F.col(s["g"])) if s["local"] else F.col(s["g"]).cast("bigint")
+            keyed = self._with_pid(s["df"]) if s["local"] else s["df"]
+            s["keyed"] = keyed.select(*s["keys"], key.alias(s["k"]), F.col(s["t"]))
         return self.pids
 
-    def group_spec(self, g: str) -> list[Column]:
-        """Window partitioning for a local step: the partition id and the group id.
-
-        When both fit, they are packed into one long placed first, so the sort prefix alone
-        separates groups and the sorter rarely compares whole rows; the partition id stays in
-        the spec so the bucketed layout satisfies the window without a shuffle.
-        """
-        if self.packable:
-            return [(F.col("_pid") * F.lit(_GROUP_SPAN) + F.col(g)).alias(f"{g}_k"), F.col("_pid")]
-        return [F.col("_pid"), F.col(g)]
-
     def _with_pid(self, df: DataFrame) -> DataFrame:
         if not self.pk:
             return df.withColumn("_pid", F.lit(0).cast("bigint"))
         return df.join(self.pids, self.pk, "left")
 
+    def targets(self, i: int) -> DataFrame:
+        """(group key, target) of step ``i``: one row per margin row, a small table."""
+        s = self.steps[i]
+        return s["keyed"].select(s["k"], s["t"]).where(F.col(s["k"]).isNotNull())
+
     def working_table(self) -> DataFrame:
-        """Cells with one target and one group id per margin, partitioned on the partition id.
+        """Cells with one group key per margin (null when the margin lacks the cell's group),
+        partitioned on the partition id.
 
         The seed is hash-partitioned on the partition keys first, so every margin join on keys
         that include them is co-partitioned (or a broadcast, when Spark finds the margin small)
@@ -197,26 +197,23 @@ class _Plan:
             cells = cells.repartition(self.n, *self.pk)
         cells = self._with_pid(cells)
         for s in self.steps:
-            right = s["df"] if s["local"] else F.broadcast(s["df"])
-            cells = cells.join(right, s["keys"], "left")
-        cols = ["_pid"] + self.carried + [s["g"] for s in self.steps] + [s["t"] for s in self.steps]
+            right = s["keyed"].select(*s["keys"], s["k"])
+            cells = cells.join(right if s["local"] else F.broadcast(right), s["keys"], "left")
+        cols = ["_pid"] + self.carried + [s["k"] for s in self.steps]
         narrow = cells.select(*cols, F.col(self.weight).cast("double").alias(_W))
         return narrow.repartition(self.n, "_pid")
 
     def labelled(self, work: DataFrame) -> DataFrame:
-        """Restore the label columns from the ids and return the seed's column layout."""
+        """Restore the label columns from the group keys and return the seed's column layout."""
         out = work
         if self.pk:
-            out = out.join(self.pids, "_pid", "inner")
+            out = out.join(self.pids.select(*self.pk, "_pid"), "_pid", "inner")
         for i, s in enumerate(self.steps):
             wanted = [k for k, owner in self.covered.items() if owner == i]
             if not wanted:
                 continue
-            if s["local"]:
-                labels = self._with_pid(s["df"]).select("_pid", s["g"], *wanted)
-                out = out.join(labels, ["_pid", s["g"]], "inner")
-            else:
-                out = out.join(F.broadcast(s["df"].select(s["g"], *wanted)), s["g"], "inner")
+            labels = s["keyed"].select(s["k"], *wanted)
+            out = out.join(labels if s["local"] else F.broadcast(labels), s["k"], "inner")
         return out.select(
             *[F.col(_W).alias(c) if c == self.weight else F.col(c) for c in self.seed_columns]
         )
@@ -235,11 +232,24 @@ class _StateStore:
     def _table_name(self, label: str) -> str:
         return f"rakeweave_{self.tag}_{label}"
 
-    def stored_ids(self, build) -> DataFrame:
-        """The partition id table of this fitting: read if stored, else built and stored."""
+    def stored_ids(self, build, keys: Sequence[str]) -> DataFrame:
+        """The dense partition id table of this fitting: read if stored, else built and stored."""
         path = f"{self.root}/partition_ids"
         if "partition_ids" not in list_children(self.spark, self.root):
-            build().write.mode("overwrite").parquet(path)
+            raw_path = f"{self.root}/partition_keys"
+            build().write.mode("overwrite").parquet(raw_path)
+            raw = self.spark.read.parquet(raw_path)
+            part = F.shiftright(F.col("_mid"), 33)
+            counts = sorted((r["p"], r["n"]) for r in raw.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
+            offsets, running = [], 0
+            for p, n in counts:
+                offsets.append((p, running))
+                running += n
+            table = self.spark.createDataFrame(offsets, "p BIGINT, offset BIGINT")
+            dense = raw.join(F.broadcast(table), part == F.col("p")).select(
+                *keys, (F.col("offset") + F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))).alias("_pid")
+            )
+            dense.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     def write_work(self, df: DataFrame, label: str) -> DataFrame:
@@ -249,6 +259,9 @@ class _StateStore:
         writer.bucketBy(self.n, "_pid").saveAsTable(name)
         return self.spark.table(name)
 
+    def has_work(self, label: str) -> bool:
+        return "_SUCCESS" in list_children(self.spark, f"{self.root}/{label}")
+
     def read_work(self, label: str) -> DataFrame:
         path = f"{self.root}/{label}"
         name = self._table_name(label)
@@ -292,6 +305,7 @@ def rake(
     state_dir: str | None = None,
     global_max_rows: int = 100_000,
     stop_after: int | None = None,
+    broadcast_rows: int = 2_000_000,
 ) -> RakeResult:
     """Rake ``seed`` to ``margins`` in order.
 
@@ -307,6 +321,9 @@ def rake(
     as an uninterrupted run. ``stop_after`` ends the run after that many sweeps of this call,
     as if the job had been stopped. Without ``state_dir`` a fresh folder under the session's
     checkpoint folder is used.
+
+    ``broadcast_rows`` bounds the factor tables that are broadcast; larger ones are joined by
+    a shuffled hash join co-partitioned with the cells.
     """
     spark = seed.sparkSession
     if not margins:
@@ -325,27 +342,14 @@ def rake(
     store = _StateStore(spark, state_dir or scratch_path(spark, "rake"), plan.pk, n)
     plan.partition_ids(store)
 
-    # The sweep splits at its last local step: everything up to it is written as the sweep's
-    # state; the trailing global steps and the rounding are cheap and replayed from it.
-    last_local = max((i for i, s in enumerate(plan.steps) if s["local"]), default=-1)
-
-    def tail(df: DataFrame) -> DataFrame:
-        x = df
-        for s in plan.steps[last_local + 1:]:
-            x = _global_step(x, s, on_zero)
-        if round_to is not None:
-            x = x.withColumn(_W, F.round(_W, round_to))
-        return x
-
     logged = store.logged()
     done = max(logged) if logged else 0
     if logged:
         deltas = [logged[i] for i in range(done + 1)]
     else:
-        first = plan.steps[0]
-        first_delta = plan.steps[0]["df"].agg(F.avg(first["t"])).first()[0]
+        first_step = plan.steps[0]
+        first_delta = first_step["df"].agg(F.avg(first_step["t"])).first()[0]
         deltas = [float(first_delta) if first_delta is not None else float("nan")]
-        store.write_log(0, deltas[0])
 
     def keep_going(sweeps_done: int) -> bool:
         if max_sweeps is not None and sweeps_done >= max_sweeps:
@@ -356,51 +360,90 @@ def rake(
                 return False
         return True
 
-    current = tail(store.read_work(f"work_{done:04d}")) if done else plan.working_table()
+    if done == 0 and not keep_going(0):
+        if not logged:
+            store.write_log(0, deltas[0])
+        fitted = seed.withColumn(weight, F.col(weight).cast("double"))
+        return RakeResult(fitted=fitted, history=_history(spark, deltas), sweeps=0, deltas=deltas)
+
+    if done == 0 and not store.has_work("work_0000"):
+        current = store.write_work(plan.working_table(), "work_0000")
+    else:
+        current = store.read_work(f"work_{done:04d}")
+    if not logged:
+        store.write_log(0, deltas[0])
+
     ran = 0
     while keep_going(done) and (stop_after is None or ran < stop_after):
         started = time.time()
-        x = current.withColumn(_PREV, F.col(_W))
-        for i, s in enumerate(plan.steps[: last_local + 1]):
-            x = x.where(F.col(s["t"]).isNotNull())
-            if s["local"]:
-                total = F.sum(_W).over(Window.partitionBy(*plan.group_spec(s["g"])))
-                x = x.withColumn(_W, _zero_guard(total, F.col(_W) * (F.col(s["t"]) / total), on_zero, s["margin"].name))
-            else:
-                x = _global_step(x, s, on_zero)
-        label = f"work_{done + 1:04d}"
-        saved = store.write_work(x, label)
-        written = time.time()
-        current = tail(saved)
+        swept, cached = _sweep(current, plan, on_zero, round_to, broadcast_rows)
+        factored = time.time()
+        current = store.write_work(swept, f"work_{done + 1:04d}")
+        _log.debug("sweep %d: factors in %.1f s, written in %.1f s", done + 1, factored - started, time.time() - factored)
+        for table in cached:
+            table.unpersist()
         delta = current.agg(F.avg(F.abs(F.col(_W) - F.col(_PREV)))).first()[0]
-        _log.info("sweep %d: state written in %.1f s", done + 1, written - started)
         done += 1
         ran += 1
         deltas.append(float(delta) if delta is not None else float("nan"))
         store.write_log(done, deltas[-1])
         _log.info("sweep %d: delta %.6g in %.1f s", done, deltas[-1], time.time() - started)
-        current = current.drop(_PREV)
 
-    if done == 0:
-        fitted = seed.withColumn(weight, F.col(weight).cast("double"))
-    else:
-        fitted = plan.labelled(current.drop(_PREV) if _PREV in current.columns else current)
+    fitted = plan.labelled(current.drop(_PREV) if _PREV in current.columns else current)
     return RakeResult(fitted=fitted, history=_history(spark, deltas), sweeps=done, deltas=deltas)
 
 
-def _global_step(x: DataFrame, s: dict, on_zero: str) -> DataFrame:
-    """Fit a margin with few groups: partial aggregate, then a broadcast join of the factors.
+def _sweep(
+    cells: DataFrame, plan: _Plan, on_zero: str, round_to: int | None, broadcast_rows: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """One sweep as factor tables: no sort and no shuffle of the cells.
 
-    The factor table has one row per margin row, whose count was checked when the plan was
-    built, so the broadcast is bounded.
+    Within a sweep a cell's weight after step i is its starting weight times the factors of
+    steps 0..i of the groups it belongs to, so the group sums of step i are a partial
+    aggregate, by group key, of the stored cells joined to the factor tables of the earlier
+    steps. Each factor table has one row per margin group (target / group sum); it is cached,
+    counted, and broadcast when its row count is at most ``broadcast_rows``, otherwise joined
+    with a shuffled hash join on keys that include the partition id, so the cells never move.
+    Cells whose group a margin lacks (null key) are dropped before that step, exactly as a
+    step-by-step fit would drop them.
     """
-    g, t = s["g"], s["t"]
-    x = x.where(F.col(t).isNotNull())
-    sums = x.groupBy(g).agg(F.sum(_W).alias("_gsum"), F.first(t).alias("_gt"))
-    factors = sums.select(
-        g, _zero_guard(F.col("_gsum"), F.col("_gt") / F.col("_gsum"), on_zero, s["margin"].name).alias("_f")
-    )
-    return x.join(F.broadcast(factors), g, "inner").withColumn(_W, F.col(_W) * F.col("_f")).drop("_f")
+    base = cells.drop(_PREV) if _PREV in cells.columns else cells
+    factors: list[tuple[list[str], DataFrame, str]] = []
+    cached: list[DataFrame] = []
+    alive = F.lit(True)
+
+    def weighted(df: DataFrame) -> tuple[DataFrame, Column]:
+        w = F.col(_W)
+        for keys, table, f in factors:
+            df = df.join(table, keys, "inner")
+            w = w * F.col(f)
+        return df, w
+
+    for i, s in enumerate(plan.steps):
+        k = s["k"]
+        alive = alive & F.col(k).isNotNull()
+        df, w = weighted(base.where(alive))
+        sums = df.groupBy(k).agg(F.sum(w).alias("_s")).join(plan.targets(i), k, "inner")
+        f = f"_f{i}"
+        guarded = _zero_guard(F.col("_s"), F.col(s["t"]) / F.col("_s"), on_zero, s["margin"].name)
+        table = sums.select(k, guarded.alias(f)).cache()
+        cached.append(table)
+        t0 = time.time()
+        rows = table.count()
+        _log.debug("factor table %d: %d rows in %.1f s", i, rows, time.time() - t0)
+        if rows <= broadcast_rows:
+            factors.append(([k], F.broadcast(table), f))
+        else:
+            # Too large to broadcast: join on (partition id, key) so the bucketed cells stay put.
+            with_pid = table.withColumn("_pid", F.shiftright(F.col(k), 20) if s["local"] else F.lit(None))
+            keys = ["_pid", k] if s["local"] else [k]
+            factors.append((keys, with_pid.select(*keys, f).hint("shuffle_hash"), f))
+
+    df, w = weighted(base.where(alive))
+    if round_to is not None:
+        w = F.round(w, round_to)
+    out = df.select(*[c for c in base.columns if c != _W], w.alias(_W), F.col(_W).alias(_PREV))
+    return out, cached
 
 
 def rake_sweep(

@@ -16,6 +16,9 @@ ROWS_PER_PARTITION = 1_000_000
 
 
 def partitions_for_rows(spark: SparkSession, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
-    """At least the session's shuffle partitions, and enough that no partition exceeds the target."""
+    """At least the session's shuffle partitions, and enough that no partition exceeds the target,
+    rounded up to whole waves of the cluster's task slots so no wave runs half empty."""
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(base, math.ceil(max(rows, 0) / rows_per_partition))
+    wanted = max(base, math.ceil(max(rows, 0) / rows_per_partition))
+    slots = max(1, spark.sparkContext.defaultParallelism)
+    return math.ceil(wanted / slots) * slots
