@@ -164,14 +164,19 @@ class _Plan:
                     .withColumn("_mid", F.monotonically_increasing_id()),
                     self.pk,
                 )
-        for s in self.steps:
+        for i, s in enumerate(self.steps):
             if s["local"]:
                 widest = s["df"].agg(F.max(s["g"])).first()[0] or 0
                 if widest >= _GROUP_SPAN:
                     raise ValueError(f"margin {s['margin'].name} has {widest} groups in one partition key")
             key = (F.col("_pid") * F.lit(_GROUP_SPAN) + F.col(s["g"])) if s["local"] else F.col(s["g"]).cast("bigint")
             keyed = self._with_pid(s["df"]) if s["local"] else s["df"]
-            s["keyed"] = keyed.select(*s["keys"], key.alias(s["k"]), F.col(s["t"]))
+            # Stored once per fitting: every sweep reads the small table instead of
+            # re-deriving it from the deliveries, and a restart sees the same keys.
+            s["keyed"] = store.stored_table(
+                f"margin_{i}",
+                keyed.select(*s["keys"], key.alias(s["k"]), F.col(s["t"])),
+            )
         return self.pids
 
     def _with_pid(self, df: DataFrame) -> DataFrame:
@@ -252,6 +257,13 @@ class _StateStore:
             dense.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def stored_table(self, label: str, df: DataFrame) -> DataFrame:
+        """A small table of this fitting, written on first use and read afterwards."""
+        path = f"{self.root}/{label}"
+        if "_SUCCESS" not in list_children(self.spark, path):
+            df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def write_work(self, df: DataFrame, label: str) -> DataFrame:
         path = f"{self.root}/{label}"
         name = self._table_name(label)
