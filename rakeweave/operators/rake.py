@@ -388,11 +388,15 @@ def rake(
     ran = 0
     while keep_going(done) and (stop_after is None or ran < stop_after):
         started = time.time()
-        swept, cached = _sweep(current, plan, on_zero, round_to, broadcast_rows)
+        # The sweep reads the stored cells once per step; keep them in the columnar cache
+        # (spilling to disk when memory is short) for the sweep only. The written table, not
+        # the cache, is what cuts the lineage and what a restart reads.
+        source = current.cache()
+        swept, cached = _sweep(source, plan, on_zero, round_to, broadcast_rows)
         factored = time.time()
         current = store.write_work(swept, f"work_{done + 1:04d}")
         _log.debug("sweep %d: factors in %.1f s, written in %.1f s", done + 1, factored - started, time.time() - factored)
-        for table in cached:
+        for table in [*cached, source]:
             table.unpersist()
         delta = current.agg(F.avg(F.abs(F.col(_W) - F.col(_PREV)))).first()[0]
         done += 1
