@@ -92,8 +92,8 @@ def margin_keys(name: str) -> list[str]:
 class Census:
     """Lazy DataFrames for every stage, read from one folder of delivered tables.
 
-    Nothing runs until an action; each property is a plan that Catalyst prunes and pushes down
-    to the Parquet scans.
+    Apart from the control total (one number, computed on first use), nothing runs until an
+    action; each stage is a plan that Catalyst prunes and pushes down to the Parquet scans.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tables: dict[str, DataFrame] | None = None):
@@ -113,8 +113,14 @@ class Census:
 
     @cached_property
     def control_total(self) -> DataFrame:
-        """One row, ``total``: persons over the current age-by-sex cells."""
-        return grand_total(self.current("age_sex_counts"), "persons")
+        """One row, ``total``: persons over the current age-by-sex cells.
+
+        The total is a single number that every margin needs, so it is computed once (one
+        aggregate over the cross-tab) and handed to the margins as a one-row table, instead of
+        being re-derived inside each margin's plan.
+        """
+        value = grand_total(self.current("age_sex_counts"), "persons").first()[0]
+        return self.spark.createDataFrame([(value,)], "total DOUBLE")
 
     def margin(self, name: str) -> DataFrame:
         """Margin ``pop1`` to ``pop8``, labelled and rescaled to the control total."""
