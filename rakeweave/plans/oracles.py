@@ -1,4 +1,4 @@
-"""Reference SQL for queries whose result SQL can state, kept beside the query code.
+"""Expected-result SQL for queries whose result SQL can state, kept beside the query code.
 
 Each ``<query>.sql`` file in this folder is a DuckDB query over the delivered tables, registered
 as views under their table names. Tests compare every such query with the Spark job.
@@ -11,6 +11,6 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name to SQL text, one entry per ``.sql`` file beside this module."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

@@ -130,6 +130,7 @@ def test_archive_staging(spark):
     when = dt.datetime(2026, 3, 2)
     good_a = _zip({"m.csv": b"1,2\n", "readme.txt": b"a"})
     good_b = _zip({"m.csv": b"3,4\n", "dir/": b""})
+    # Made up for the test: two small archives, an empty file and a deliberately cut archive.
     files = [
         ("raw-data/a.zip", when, len(good_a), good_a),
         ("raw-data/b.zip", when, len(good_b), good_b),

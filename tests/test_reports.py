@@ -1,4 +1,4 @@
-"""Laws of the queries that have no reference SQL: sketches, stored order, fitted reports."""
+"""Laws of the queries that have no expected-result SQL: sketches, stored order, fitted reports."""
 
 from __future__ import annotations
 
