@@ -23,11 +23,14 @@ HASHED_WORDS = 4096  # classes of words
 LABELLED_ROWS = 4000  # labelled documents learned from at most
 EVIDENCE_WORDS = 20  # a text never speaks for a domain with more than so many words' weight
 STEPS = 20
-_SPACE = r"[ \t\n\x0B\f\r]+"
 
 
 def text_words(text: Column) -> Column:
-    return F.filter(F.split(F.coalesce(text, F.lit("")), _SPACE), lambda w: w != "")
+    """The pieces between single white space characters; some may be empty."""
+    text = F.coalesce(text, F.lit(""))
+    for other in "\t\n\x0b\x0c\r":  # one separator is much faster to split at than a pattern
+        text = F.replace(text, F.lit(other), F.lit(" "))
+    return F.split(text, " ")
 
 
 def _hashed(word: Column) -> Column:
@@ -47,30 +50,34 @@ def learn_domains(labelled: DataFrame) -> dict[str, np.ndarray]:
     """
     drawn = labelled.where("domain is not null")
     counted = (
-        drawn.select("domain", F.explode_outer(text_words(F.col("text"))).alias("word"))
+        drawn.select("domain", F.explode(text_words(F.col("text"))).alias("word")).where("word <> ''")
         .groupBy("domain", _hashed(F.col("word")).alias("word")).count().collect()  # at most HASHED_WORDS rows a domain
     )
     domains = sorted({r["domain"] for r in counted})
     counts = {d: np.ones(HASHED_WORDS) for d in domains}
     for r in counted:
-        if r["word"] is not None:
-            counts[r["domain"]][r["word"]] += r["count"]
+        counts[r["domain"]][r["word"]] += r["count"]
     total = sum(c.sum() for c in counts.values())
     return {d: np.append(np.log(c / c.sum()), math.log(c.sum() / total)) for d, c in counts.items()}
 
 
-def domain_odds(text: Column, weights: dict[str, np.ndarray]) -> Column:
-    """An array with the odds of each domain, in the order of ``weights``; their sum is not 1."""
-    middle = np.mean(list(weights.values()), axis=0)
-    classes = F.transform(text_words(text), _hashed)
-    scale = F.lit(float(EVIDENCE_WORDS)) / F.greatest(F.size(classes), F.lit(EVIDENCE_WORDS))
-
-    def odds(relative: np.ndarray) -> Column:
-        table = F.from_json(F.lit(json.dumps(relative[:-1].tolist())), "array<double>")
-        summed = F.aggregate(classes, F.lit(0.0), lambda total, word: total + F.get(table, word))
-        return F.exp(summed * scale + float(relative[-1]))
-
-    return F.array(*(odds(np.round(weights[domain] - middle, 4)) for domain in weights))
+def domain_shares(docs: DataFrame, weights: dict[str, np.ndarray], id_col: str, text_col: str) -> DataFrame:
+    """Words and the probability of each domain, one row for each distinct ``doc`` and ``tag`` (the text's hash)."""
+    middle = np.mean(list(weights.values()), axis=0) if weights else None
+    tables = {d: np.round(w - middle, 4) for d, w in weights.items()}
+    lookup = lambda table: F.get(F.from_json(F.lit(json.dumps(table[:-1].tolist())), "array<double>"), F.col("class"))
+    summed = (
+        docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("tag"), text_words(F.col(text_col)).alias("words"))
+        .select("doc", "tag", F.explode("words").alias("word"))
+        .select("doc", "tag", F.when(F.col("word") != "", _hashed(F.col("word"))).alias("class"))
+        .groupBy("doc", "tag")
+        .agg(F.count("class").alias("tokens"), *(F.sum(lookup(t)).alias(f"sum{k}") for k, t in enumerate(tables.values())))
+    )
+    scale = float(EVIDENCE_WORDS) / F.greatest(F.col("tokens"), F.lit(EVIDENCE_WORDS))
+    odds = [F.exp(F.coalesce(f"sum{k}", F.lit(0.0)) * scale + float(t[-1])) for k, t in enumerate(tables.values())]
+    parts = summed.select("doc", "tag", "tokens", *(o.alias(f"odds{k}") for k, o in enumerate(odds)))
+    total = sum((F.col(f"odds{k}") for k in range(len(odds))), F.lit(0.0))
+    return parts.select("doc", "tag", "tokens", *((F.col(f"odds{k}") / total).alias(f"share{k}") for k in range(len(odds))))
 
 
 def _rate(shares: list[Column], steps: list[np.ndarray], least: float) -> Column:
@@ -81,27 +88,26 @@ def _rate(shares: list[Column], steps: list[np.ndarray], least: float) -> Column
     return rate
 
 
-def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], text_col: str = "text", least_rate: float = 1.0) -> DataFrame:
-    """Every document with the rate at which to use it.
+def mix_to_targets(
+    docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_col: str = "doc_id", text_col: str = "text", least_rate: float = 1.0
+) -> DataFrame:
+    """For every document the rate at which to use it.
 
     ``labelled`` is a table of ``text`` and ``domain`` to learn from, such as ``draw_labelled`` gives.
-
-    Adds ``_shares`` (probability of each domain, a map), ``_tokens`` (words), ``_rate`` and ``_copies`` (the
-    rate rounded up or down by a hash of the row, so that its mean is the rate) to all columns of
-    ``docs``. ``targets`` gives domains their share of all tokens; domains of ``labelled`` without a
-    target get 0, and targets without labelled rows are left out. The total is the smallest at
-    which no domain loses tokens; with a ``least_rate`` of 1 no document is lost either. Null text has
-    no tokens and the labelled rows' shares. Without labelled rows every rate is 1.
+    Returns ``doc``, ``tag`` (``xxhash64`` of the text), ``tokens`` (words), ``shares`` (probability of each
+    domain, a map), ``rate`` and ``copies``: the rate rounded up or down by a hash, so that its mean is the
+    rate. ``targets`` gives domains their share of all tokens; domains of ``labelled`` without a target get
+    0, and targets without labelled rows are left out. The total is the smallest at which no domain
+    loses tokens; with a ``least_rate`` of 1 no document is lost either. Null text has no tokens and
+    the labelled rows' shares. Without labelled rows every rate is 1. Equal rows share one result row.
     """
     spark = docs.sparkSession
     weights = learn_domains(labelled)
     names = list(weights)
     stored = scratch_path(spark, "domain-shares")
-    row = F.struct(*docs.columns).alias("row")
-    scored = docs.select(row, F.size(text_words(F.col(text_col))).alias("tokens"), (domain_odds(F.col(text_col), weights) if names else F.array(F.lit(1.0))).alias("odds"))
-    scored.select("row", "tokens", F.transform("odds", lambda s: s / F.aggregate("odds", F.lit(0.0), lambda a, x: a + x)).alias("shares")).write.parquet(stored)
+    domain_shares(docs, weights, id_col, text_col).write.parquet(stored)
     scored = spark.read.parquet(stored)
-    shares = [F.get("shares", F.lit(k)) for k in range(len(names))]
+    shares = [F.col(f"share{k}") for k in range(len(names))]
     steps: list[np.ndarray] = []
     if names:
         sums = [F.sum(F.col("tokens") * a * b) for a in shares for b in shares] + [F.sum(F.col("tokens") * a) for a in shares]
@@ -112,24 +118,28 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
             wanted = wanted / wanted.sum()
             total = max(h / w for h, w in zip(have, wanted) if w > 0)
             curve = found[: len(names) ** 2].reshape(len(names), -1) + np.eye(len(names)) * have.sum() * 1e-9
+            missed = np.inf
             for _ in range(STEPS):
                 rate = _rate(shares, steps, least_rate)
                 used = scored.agg(*(F.sum(F.col("tokens") * s * rate).alias(f"s{k}") for k, s in enumerate(shares))).first()
                 missing = wanted * total - np.array(used, float)
-                if np.abs(missing).max() < 1e-4 * total:
+                if missed - np.abs(missing).sum() < 1e-3 * total:  # no longer getting closer
                     break
+                missed = np.abs(missing).sum()
                 steps.append(np.linalg.solve(curve, missing))
-    rate = _rate(shares, steps, least_rate)
-    chance = F.pmod(F.xxhash64("row"), F.lit(1 << 20)) / float(1 << 20)
-    labels = F.map_from_arrays(F.array(*map(F.lit, names)), F.col("shares")) if names else F.lit(None).cast("map<string,double>")
-    return scored.withColumn("rate", rate).select(
-        "row.*", labels.alias("_shares"), F.col("tokens").cast("long").alias("_tokens"), F.col("rate").alias("_rate"),
-        F.floor(F.col("rate") + chance).cast("int").alias("_copies"),
+    chance = F.pmod(F.xxhash64("doc", "tag"), F.lit(1 << 20)) / float(1 << 20)
+    labels = F.map_from_arrays(F.array(*map(F.lit, names)), F.array(*shares)) if names else F.lit(None).cast("map<string,double>")
+    return scored.withColumn("rate", _rate(shares, steps, least_rate)).select(
+        "doc", "tag", "tokens", labels.alias("shares"), "rate", F.floor(F.col("rate") + chance).cast("int").alias("copies")
     )
 
 
-def mixed_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], text_col: str = "text", least_rate: float = 1.0) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_col: str = "doc_id", text_col: str = "text", least_rate: float = 1.0
+) -> DataFrame:
     """The documents as often as ``mix_to_targets`` says, with their own columns only."""
-    rated = mix_to_targets(docs, labelled, targets, text_col, least_rate)
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")
-    return rated.select("*", copies).select(*docs.columns)
+    rated = mix_to_targets(docs, labelled, targets, id_col, text_col, least_rate).select("doc", "tag", "copies")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("_doc"), F.xxhash64(text_col).alias("_tag"))
+    same = rows["_doc"].eqNullSafe(rated["doc"]) & (rows["_tag"] == rated["tag"])
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")
+    return rows.join(rated, same).select("row", copies).select("row.*")

@@ -66,10 +66,7 @@ def language_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that the languages get their shares of all tokens."""
     docs = _documents(spark, folder)
     mix = mix_to_targets(docs, labelled_languages(spark, docs, folder), LANGUAGE_TARGETS)
-    return mix.select(
-        "doc_id", F.col("_tokens").alias("n_tokens"), F.col("_shares").alias("domain_shares"),
-        F.col("_rate").alias("rate"), F.col("_copies").alias("copies"),
-    )
+    return mix.select(F.col("doc").alias("doc_id"), F.col("tokens").alias("n_tokens"), F.col("shares").alias("domain_shares"), "rate", "copies")
 
 
 def tokenizer_path() -> str:
