@@ -23,7 +23,9 @@ KEY = ["high", "low"]  # 96 bits of hash
 
 def line_key(line: Column) -> Column:
     """What makes two lines equal: no white space at the ends, no case (ASCII only)."""
-    return F.translate(F.btrim(line, F.lit(_SPACE)), _UPPER, _LOWER)
+    line = F.btrim(line, F.lit(_SPACE))
+    # `lower` is much faster and the same where every character is one byte
+    return F.when(F.octet_length(line) == F.char_length(line), F.lower(line)).otherwise(F.translate(line, _UPPER, _LOWER))
 
 
 class LineRuns:
@@ -87,13 +89,15 @@ def drop_repeated_lines(
     """
     runs = runs or LineRuns(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    low, high = texts.agg(F.min("doc"), F.max("doc")).first()
-    lines = _lines(texts, min_chars)
+    stored = scratch_path(docs.sparkSession, "lines")
+    _lines(texts, min_chars).write.parquet(stored)  # hashes only, so the texts are cut and trimmed once
+    lines = docs.sparkSession.read.parquet(stored)
+    low, high = lines.agg(F.min("doc"), F.max("doc")).first()
     if low is not None:
         edges = [low + (high + 1 - low) * k // batches for k in range(batches + 1)]
         for start, end in zip(edges, edges[1:]):
             if start < end:
-                batch = _lines(texts.where(F.col("doc").between(start, end - 1)), min_chars)
+                batch = lines.where(F.col("doc").between(start, end - 1))
                 runs.add(batch.groupBy(*KEY).agg(F.min("doc").alias("first")))
     seen = runs.seen()
     if seen is None:
