@@ -38,7 +38,7 @@ from rakeweave.llm.texts import (
     word_spans,
 )
 
-BUCKETS_PER_PARTITION = 8  # groups for each shuffle partition, so that partitions come out even
+BUCKETS_PER_PARTITION = 4  # groups for each shuffle partition, so that partitions come out even
 _SHARED = np.uint32(0xFFFFFFFF)  # instead of a position: known to be shared, asks for no answer
 _WORD_BITS = np.uint64((1 << 40) - 1)
 
