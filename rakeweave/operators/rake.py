@@ -59,6 +59,7 @@ class RakeResult:
     history: DataFrame
     sweeps: int
     deltas: list[float]
+    finished: bool = True  # False when `stop_after` ended the run before the stop rule did
 
 
 def _zero_guard(total: Column, value: Column, on_zero: str, name: str) -> Column:
@@ -224,6 +225,18 @@ class _Plan:
         )
 
 
+def _stored_partitions(spark: SparkSession, root: str, count) -> int:
+    """The partition count that a fitting's stored tables are bucketed by.
+
+    It is decided once, when the state folder is new. A resumed run may have other session
+    settings; with another count Spark would skip buckets of the stored cells.
+    """
+    path = f"{root}/layout"
+    if "_SUCCESS" not in list_children(spark, path):
+        spark.createDataFrame([(int(count()),)], "partitions INT").coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).first()[0]
+
+
 class _StateStore:
     """Per-sweep tables under one folder: bucketed working tables plus one log row per sweep."""
 
@@ -240,7 +253,7 @@ class _StateStore:
     def stored_ids(self, build, keys: Sequence[str]) -> DataFrame:
         """The dense partition id table of this fitting: read if stored, else built and stored."""
         path = f"{self.root}/partition_ids"
-        if "partition_ids" not in list_children(self.spark, self.root):
+        if "_SUCCESS" not in list_children(self.spark, path):
             raw_path = f"{self.root}/partition_keys"
             build().write.mode("overwrite").parquet(raw_path)
             raw = self.spark.read.parquet(raw_path)
@@ -292,7 +305,11 @@ class _StateStore:
         row.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/log_{sweep:04d}")
 
     def logged(self) -> dict[int, float]:
-        names = sorted(n for n in list_children(self.spark, self.root) if n.startswith("log_"))
+        # A log row counts once its write is complete; a stop may leave an unfinished folder.
+        names = sorted(
+            n for n in list_children(self.spark, self.root)
+            if n.startswith("log_") and "_SUCCESS" in list_children(self.spark, f"{self.root}/{n}")
+        )
         if not names:
             return {}
         df = self.spark.read.parquet(*[f"{self.root}/{n}" for n in names])
@@ -349,9 +366,10 @@ def rake(
         shared = [m for m in margins if first & set(m.keys)]
         common = set.intersection(*[set(m.keys) for m in shared])
         partition_keys = [k for k in margins[0].keys if k in common]
-    n = num_partitions or partitions_for_rows(spark, seed.count())
+    root = (state_dir or scratch_path(spark, "rake")).rstrip("/")
+    n = _stored_partitions(spark, root, lambda: num_partitions or partitions_for_rows(spark, seed.count()))
     plan = _Plan(spark, seed, margins, weight, partition_keys, n, global_max_rows)
-    store = _StateStore(spark, state_dir or scratch_path(spark, "rake"), plan.pk, n)
+    store = _StateStore(spark, root, plan.pk, n)
     plan.partition_ids(store)
 
     logged = store.logged()
@@ -406,7 +424,7 @@ def rake(
         _log.info("sweep %d: delta %.6g in %.1f s", done, deltas[-1], time.time() - started)
 
     fitted = plan.labelled(current.drop(_PREV) if _PREV in current.columns else current)
-    return RakeResult(fitted=fitted, history=_history(spark, deltas), sweeps=done, deltas=deltas)
+    return RakeResult(fitted=fitted, history=_history(spark, deltas), sweeps=done, deltas=deltas, finished=not keep_going(done))
 
 
 def _sweep(

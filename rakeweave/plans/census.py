@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rakeweave.functions.bands import AGE04514_BREAKS, AGE014_BREAKS, AGE5YR_BREAKS, band_crosswalk
-from rakeweave.functions.labels import fill_unknown, flag_label
+from rakeweave.functions.labels import checked_count, fill_unknown, flag_label
 from rakeweave.operators.current import current_cells
 from rakeweave.operators.margins import Margin, grand_total, prepare_margin, rescale_to_total
 from rakeweave.operators.seed import chained_full_join, feasible_pairs_join
@@ -119,14 +119,15 @@ class Census:
         aggregate over the cross-tab) and handed to the margins as a one-row table, instead of
         being re-derived inside each margin's plan.
         """
-        value = grand_total(self.current("age_sex_counts"), "persons").first()[0]
+        current = self.current("age_sex_counts").withColumn("persons", checked_count("persons"))
+        value = grand_total(current, "persons").first()[0]
         return self.spark.createDataFrame([(value,)], "total DOUBLE")
 
     def margin(self, name: str) -> DataFrame:
         """Margin ``pop1`` to ``pop8``, labelled and rescaled to the control total."""
         if name == "pop8":
             national = self.raw("national_citizen_indig")
-            labelled = national.select(
+            labelled = national.withColumn("freq", checked_count("freq", "national count")).select(
                 *NATIONAL_KEYS,
                 F.when(F.col("freq") == 0, F.lit(NATIONAL_ZERO_VALUE)).otherwise(F.col("freq")).alias("_f0"),
             )

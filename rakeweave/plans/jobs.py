@@ -7,6 +7,7 @@ every run.
 
 from __future__ import annotations
 
+import hashlib
 import warnings
 from functools import reduce
 
@@ -76,12 +77,25 @@ def complete_seed(spark: SparkSession, folder: str, out: str | None = None) -> D
     return _store(census.seed(partial, stored), f"{out}/seed")
 
 
-def _fit(
-    spark: SparkSession, folder: str, out: str, state_dir: str | None = None, **kwargs
-) -> tuple[RakeResult, DataFrame]:
+def _fingerprint(tables: dict[str, DataFrame]) -> str:
+    """A short name for the content of some tables, whatever the order of their rows."""
+    parts = []
+    for name, df in sorted(tables.items()):
+        row = F.xxhash64(*sorted(df.columns))
+        parts.append((name, *df.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.pmod(row, F.lit(1 << 31)))).first()))
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+
+
+def _fit(spark: SparkSession, folder: str, out: str, **kwargs) -> tuple[RakeResult, DataFrame]:
+    """Seed and fit under ``out``, in a folder of their own for these margins.
+
+    A run with the same margins resumes or reuses what is there; corrected deliveries make other
+    margins and so a new fit.
+    """
     census = Census(spark, folder)
     stored = store_margins(spark, folder, out, names=RAKE_ORDER)
-    seed_path = f"{out}/seed"
+    fit = f"{out}/fits/{_fingerprint(stored)}"
+    seed_path = f"{fit}/seed"
     if "_SUCCESS" not in list_children(spark, seed_path):
         partial = census.partial_seed(stored["pop2"], stored["pop3"])
         write_table(census.seed(partial, stored), seed_path)
@@ -90,7 +104,7 @@ def _fit(
         seed,
         census.rake_margins(stored),
         partition_keys=PARTITION_KEYS,
-        state_dir=state_dir or f"{out}/rake_state",
+        state_dir=f"{fit}/rake_state",
         **kwargs,
     )
     return result, seed
@@ -126,8 +140,9 @@ def rake_restart(
     that many sweeps, as a stopped job would. Returns the convergence log so far.
     """
     out = _out(spark, out, "rake_restart")
-    result, _ = _fit(spark, folder, out, state_dir=f"{out}/rake_state", stop_after=stop_after)
-    write_table(result.fitted, f"{out}/fitted")
+    result, _ = _fit(spark, folder, out, stop_after=stop_after)
+    if result.finished:
+        write_table(result.fitted, f"{out}/fitted")
     return _store(result.history, f"{out}/log")
 
 
@@ -186,11 +201,12 @@ def merge_deliveries(spark: SparkSession, folder: str, out: str | None = None) -
 def delivery_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Validate age-by-assistance rows; bad rows go to a quarantine table with a reason.
 
-    Good rows are what margin preparation reads. Returns the quarantined rows.
+    Margin pop2 is prepared from the stored good rows alone. Returns the quarantined rows.
     """
     out = _out(spark, out, "delivery_quarantine")
     good, bad = split_by_rules(read_table(spark, folder, "age_assist_sex_counts"), assist_delivery_rules())
-    write_table(good, f"{out}/good/age_assist_sex_counts")
+    good = _store(good, f"{out}/good/age_assist_sex_counts")
+    write_table(Census(spark, folder, {"age_assist_sex_counts": good}).margin("pop2"), f"{out}/margins/pop2")
     return _store(bad, f"{out}/quarantine/age_assist_sex_counts")
 
 
@@ -315,9 +331,10 @@ def archive_member_index(spark: SparkSession, folder: str) -> DataFrame:
     return arc.archive_member_index(_files(spark, folder))
 
 
-def archive_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Listed archives that are empty or cannot be fully expanded."""
-    return arc.archive_quarantine(_files(spark, folder))
+def archive_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Listed archives that are empty or cannot be fully expanded, also stored under ``out``."""
+    out = _out(spark, out, "archive_quarantine")
+    return _store(arc.archive_quarantine(_files(spark, folder)), f"{out}/quarantine")
 
 
 def member_name_clashes(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,7 +357,8 @@ def incremental_expand(spark: SparkSession, folder: str, out: str | None = None)
 
     Members are written partitioned by archive with dynamic overwrite before the archive is
     recorded, so a run stopped in between rewrites the same partition next time and no member
-    is ever staged twice. Returns the staged (archive, member, size).
+    is ever staged twice. The staging area holds the members' content; returns
+    (archive, member, size).
     """
     out = _out(spark, out, "incremental_expand")
     files = _files(spark, folder)
@@ -351,16 +369,14 @@ def incremental_expand(spark: SparkSession, folder: str, out: str | None = None)
     ):
         done = spark.read.parquet(record)
         listed = listed.join(done.select(F.col("archive").alias("path")), "path", "left_anti")
-    members = arc.expand_archives(listed).select("archive", "member", "size")
-    members = members.withColumn("_part", F.col("archive"))
+    members = arc.expand_archives(listed).withColumn("_part", F.col("archive"))
     staged = f"{out}/staging"
     (
         members.repartition("_part").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("_part").parquet(staged)
     )
     this_run = listed.select(F.col("path").alias("archive"))
-    new = spark.read.parquet(staged).select("archive").distinct().join(this_run, "archive", "left_semi")
+    held = spark.read.schema(arc.MEMBER_SCHEMA).parquet(staged)  # also fits a folder without archives
+    new = held.select("archive").distinct().join(this_run, "archive", "left_semi")
     new.write.mode("append").parquet(record)
-    if not list_children(spark, staged):
-        return spark.createDataFrame([], "archive STRING, member STRING, size BIGINT")
-    return spark.read.parquet(staged).select("archive", "member", "size")
+    return spark.read.schema(arc.MEMBER_SCHEMA).parquet(staged).select("archive", "member", "size")

@@ -319,13 +319,9 @@ def rake_unrounded(spark: SparkSession, folder: str) -> DataFrame:
     return _census_rake(spark, folder, max_sweeps=2, tol=None, round_to=None).fitted
 
 
-def rake_converged(spark: SparkSession, folder: str, tol: float = 1e-6, max_sweeps: int = 500) -> DataFrame:
-    """Unrounded raking until the mean absolute change of a sweep falls to ``tol``.
-
-    ``max_sweeps`` only guards against margins that never settle; it is far above what
-    consistent or mildly inconsistent margins need.
-    """
-    return _census_rake(spark, folder, max_sweeps=max_sweeps, tol=tol, round_to=None).fitted
+def rake_converged(spark: SparkSession, folder: str, tol: float = 1e-6) -> DataFrame:
+    """Unrounded raking until the mean absolute change of a sweep falls to ``tol``, however long it takes."""
+    return _census_rake(spark, folder, max_sweeps=None, tol=tol, round_to=None).fitted
 
 
 def sweep_change(spark: SparkSession, folder: str) -> DataFrame:

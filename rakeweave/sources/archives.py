@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # An archive is a file directly in the download folder whose name ends in '.zip' (case matters).
-ARCHIVE_PATTERN = r"^raw-data/[^/]+\.zip$"
+ARCHIVE_PATTERN = r"^raw-data/[^/]+\.zip\z"
 
 MEMBER_SCHEMA = "archive STRING, member STRING, size BIGINT, content BINARY"
 INDEX_SCHEMA = "archive STRING, member STRING, size BIGINT, compressed_size BIGINT, crc BIGINT"
@@ -29,8 +29,8 @@ CHECK_SCHEMA = "path STRING, length BIGINT, reason STRING"
 def read_download_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """A real download folder as a file table, the same shape as a stored file listing.
 
-    Paths are made relative to ``folder``. ``binaryFile`` does not list empty files, so they
-    count as absent.
+    ``folder`` is the download folder itself (``.../raw-data``); paths begin with its name, as in
+    the manifest. ``binaryFile`` does not list empty files, so they count as absent.
     """
     files = (
         spark.read.format("binaryFile")
@@ -39,7 +39,7 @@ def read_download_folder(spark: SparkSession, folder: str, glob: str = "*") -> D
         .load(folder)
     )
     root = folder.rstrip("/").rsplit("/", 1)[-1] + "/"
-    relative = F.substring_index(F.col("path"), root, -1)
+    relative = F.concat(F.lit(root), F.substring_index(F.col("path"), "/" + root, -1))
     return files.select(
         relative.alias("path"),
         F.col("modificationTime").alias("modification_time"),
@@ -81,31 +81,32 @@ def manifest_conflicts(manifest: DataFrame, files: DataFrame) -> DataFrame:
     return joined.select("archive_id", "dest", reason.alias("reason"), "n_listed").where(F.col("reason").isNotNull())
 
 
+# What opening or reading an archive can raise: damage, unknown compression, or a password (RuntimeError).
+_UNREADABLE = (zipfile.BadZipFile, OSError, ValueError, EOFError, zlib.error, NotImplementedError, RuntimeError)
+
+
 def _open(content: bytes | None) -> zipfile.ZipFile | None:
     if not content:
         return None
     try:
         return zipfile.ZipFile(io.BytesIO(content))
-    except (zipfile.BadZipFile, OSError, ValueError, EOFError):
+    except _UNREADABLE:
         return None
 
 
 def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every file member of every archive that expands fully; others give nothing."""
+    """Every readable file member of every archive that opens; damaged members are left out."""
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             zf = _open(content)
-            if zf is None:
-                continue
             rows = []
-            try:
-                for info in zf.infolist():
-                    if info.is_dir():
-                        continue
-                    data = zf.read(info)
-                    rows.append((path, info.filename, info.file_size, data))
-            except (zipfile.BadZipFile, OSError, ValueError, EOFError, zlib.error, NotImplementedError):
-                continue
+            for info in zf.infolist() if zf else ():
+                if info.is_dir():
+                    continue
+                try:
+                    rows.append((path, info.filename, info.file_size, zf.read(info)))
+                except _UNREADABLE:
+                    continue
             if rows:
                 yield pd.DataFrame(rows, columns=["archive", "member", "size", "content"])
 
@@ -139,7 +140,7 @@ def _check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if not bad:
                 try:
                     bad = zf.testzip() is not None
-                except (zipfile.BadZipFile, OSError, ValueError, EOFError, zlib.error, NotImplementedError):
+                except _UNREADABLE:
                     bad = True
             if bad:
                 rows.append((path, int(length), "unreadable"))
@@ -152,7 +153,7 @@ def _archives(files: DataFrame) -> DataFrame:
 
 
 def expand_archives(files: DataFrame) -> DataFrame:
-    """(archive, member, size, content) for every member of every listed archive that expands.
+    """(archive, member, size, content) for every readable member of every listed archive.
 
     Members with the same name in different archives all stay, tagged by their archive.
     """
