@@ -78,19 +78,18 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     inside = Window.partitionBy("block", "spread").orderBy("guest", "doc", "text")
-    following = F.lead(F.struct("text", "leaves")).over(inside)
+    following = F.lead("text").over(inside)
     rows = (
-        _in_blocks(texts)
-        .withColumn("leaves", merkle_leaves(F.col("text")))
+        _in_blocks(texts)  # only texts are shuffled; leaves would double their size
         .withColumn("next", F.when(F.col("doc").isNotNull(), following))
         .where("guest = 0")
     )
     size = F.char_length("text")
     part = F.floor(size / share).cast("int")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), size - part), F.coalesce(F.substring(F.col("next.text"), F.lit(1), part), F.lit("")))
+    edited = F.concat(F.substring(F.col("text"), F.lit(1), size - part), F.coalesce(F.substring(F.col("next"), F.lit(1), part), F.lit("")))
     return (
-        rows.select("doc", "text", "leaves", F.col("next.leaves").alias("next_leaves"), edited.alias("edited"))
-        .withColumn("edited_leaves", merkle_leaves(F.col("edited")))
+        rows.select("doc", "text", "next", edited.alias("edited"))
+        .select("doc", "text", "edited", *(merkle_leaves(F.col(c)).alias(n) for c, n in (("text", "leaves"), ("edited", "edited_leaves"), ("next", "next_leaves"))))
         .select(
             F.col("doc").alias("doc_id"),
             F.char_length("text").cast("long").alias("n_chars"),
