@@ -3,12 +3,13 @@
 The statistics (length, repetition, symbols, letter case and so on) come from the bytes of whole
 texts, many documents at a time. Trees are fitted to a bounded sample of labelled rows and kept as
 flat arrays of nodes, which score a batch in as many steps as a tree is deep. Statistics can be
-constrained, so that for instance more repetition never makes a document better.
+constrained, so that for instance more repetition never makes a document better. A second set of
+trees finds toxic documents by the words they hold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rakeweave.llm.texts import byte_codes, gram_hashes, mixed, span_hashes, text_buffer, text_chunks, word_spans
+from rakeweave.llm.word_terms import STATISTICS, TERMS, count_terms, term_weights, weight_statistics
+from rakeweave.storage import scratch_path
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_digits", "n_marks", "n_distinct")
 #: Statistics of a document, and how its quality may follow each: -1 never up, 0 freely.
@@ -106,13 +109,13 @@ class BoostedTrees:
         """Logistic boosting; ``signs`` has 1, -1 or 0 for each feature: never down, never up, freely."""
         edges = [np.unique(np.quantile(column, np.linspace(0, 1, self.bins + 1)[1:-1])) for column in x.T]
         binned = np.stack([np.searchsorted(e, column, "left") for e, column in zip(edges, x.T)], 1)
-        share = np.clip(y.mean() if len(y) else 0.5, 1e-3, 1 - 1e-3)
+        share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
         self.base = float(np.log(share / (1 - share)))
         nodes = 2 ** (self.depth + 1) - 1
         shape = (self.rounds, nodes)
         self.feature, self.threshold, self.value = np.zeros(shape, np.int64), np.full(shape, np.inf), np.zeros(shape)
         score = np.full(len(y), self.base)
-        for tree in range(self.rounds if len(y) else 0):
+        for tree in range(self.rounds):
             chance = 1 / (1 + np.exp(-score))
             slope, curve = y - chance, np.maximum(chance * (1 - chance), 1e-6)
             node = np.zeros(len(y), np.int64)
@@ -162,40 +165,86 @@ class BoostedTrees:
         return out
 
 
-def _counted(batch: pa.RecordBatch, at: int) -> np.ndarray:
-    data, offsets = text_buffer(batch.column(at))
-    rows = [text_counts(part, cuts) for _, part, cuts in text_chunks(data, offsets)]
-    return np.concatenate([np.zeros((0, len(COUNTS)), np.int64), *rows])
+@dataclass
+class QualityRules:
+    """What a document must pass; by default everything does."""
+
+    good: BoostedTrees = field(default_factory=BoostedTrees)  # over FEATURES
+    clean: BoostedTrees = field(default_factory=BoostedTrees)  # over the STATISTICS of its words
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(TERMS, np.float32))
+
+    def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """COUNTS, both scores and the verdict for each text."""
+        counts, words = _measured(texts, lambda data, offsets, _: weight_statistics(data, offsets, self.weights))
+        good, clean = self.good.score(features(counts)), self.clean.score(words)
+        return counts, good, clean, ~base_failed(counts) & (good >= self.good.cut) & (clean >= self.clean.cut)
+
+
+def _measured(texts: pa.Array, measure: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """COUNTS and the word STATISTICS from ``measure``, which also gets the number of the first text."""
+    counts, words = [np.zeros((0, len(COUNTS)), np.int64)], [np.zeros((0, len(STATISTICS)))]
+    for first, data, offsets in text_chunks(*text_buffer(texts)):
+        counts.append(text_counts(data, offsets))
+        words.append(measure(data, offsets, first))
+    return np.concatenate(counts), np.concatenate(words)
+
+
+def _fit(x: np.ndarray, y: np.ndarray, signs: list[int], lost_share: float) -> BoostedTrees:
+    """Trees for the labelled rows, cut so that few good rows go, and none that is more likely good."""
+    known = ~np.isnan(y)
+    x, y = x[known], y[known]
+    if not len(y):
+        return BoostedTrees()
+    trees = BoostedTrees().fit(x, y, signs)
+    kept = np.sort(trees.score(x[y > 0.5]))
+    if len(kept):
+        trees.cut = min(float(kept[int(len(kept) * lost_share)]) - 1e-9, 0.0)
+    return trees
 
 
 def learn_quality(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-    sample_rows: int = SAMPLE_ROWS, lost_share: float = 0.001,
-) -> BoostedTrees:
-    """Trees fitted to at most ``sample_rows`` labelled documents, drawn by a hash of the id.
-
-    ``label_col`` is 1 for good documents. The cut is set so that at most ``lost_share`` of the good
-    rows in the sample fall below it. Without labelled rows nothing is rejected.
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", quality_col: str = "quality",
+    toxic_col: str = "toxic", sample_rows: int = SAMPLE_ROWS, lost_share: float = 0.001,
+) -> QualityRules:
+    """Rules fitted to at most ``sample_rows`` labelled documents, drawn by a hash of the id.
+
+    ``quality_col`` is 1 for good documents and ``toxic_col`` is 1 for toxic ones; a null label is left
+    out of its fit. At most ``lost_share`` of the good rows, and of the clean ones, fall below the cuts.
+    Without labelled rows nothing is rejected. The sample is stored once and its texts are read twice:
+    to weigh words, and to measure each half of the documents with weights learned from the other half.
     """
     drawn = (
-        labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
-        .select(id_col, F.col(label_col).cast("double").alias("_good"))
-        .orderBy(F.xxhash64(id_col), id_col).limit(sample_rows)
+        labels.where(F.col(id_col).isNotNull())
+        .select(F.col(id_col).alias("_id"), F.col(quality_col).cast("double").alias("good"), F.col(toxic_col).cast("double").alias("toxic"))
+        .orderBy(F.xxhash64("_id"), "_id", "good", "toxic").limit(sample_rows)
     )
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("text"))
+    half = F.pmod(F.xxhash64("text"), F.lit(2))  # copies of a text share a half
+    path = scratch_path(docs.sparkSession, "labelled")
+    texts.join(F.broadcast(drawn), "_id").select("text", "good", "toxic", half.alias("half")).write.parquet(path)
+    sample = docs.sparkSession.read.parquet(path)
+
+    toxic = F.when(F.col("toxic") > 0.5, 1).otherwise(0)
+    groups = count_terms(sample.where("toxic is not null").withColumn("term_group", 2 * F.col("half") + toxic))
+    halves = [term_weights(groups[2], groups[3]), term_weights(groups[0], groups[1])]
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = _counted(batch, 0)
-            yield pa.RecordBatch.from_arrays([*counts.T, batch.column(1)], [*COUNTS, "good"])
-
-    schema = ", ".join(f"{c} long" for c in COUNTS) + ", good double"
-    rows = docs.join(F.broadcast(drawn), id_col).select(F.col(text_col).cast("string"), "_good").mapInArrow(counted, schema).toPandas()
-    x, y = features(rows[list(COUNTS)].to_numpy(np.int64)), rows["good"].to_numpy()
-    trees = BoostedTrees().fit(x, y, list(FEATURES.values()))
-    good = np.sort(trees.score(x[y > 0.5])) if len(y) else y
-    if len(good):
-        trees.cut = float(good[int(len(good) * lost_share)]) - 1e-9
-    return trees
+            half = batch.column(3).to_numpy()
+
+            def other_half(data: np.ndarray, offsets: np.ndarray, first: int) -> np.ndarray:
+                both = [weight_statistics(data, offsets, weights) for weights in halves]
+                return np.where(half[first : first + len(offsets) - 1, None] == 0, *both)
+
+            counts, words = _measured(batch.column(0), other_half)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (*counts.T, *words.T)), *batch.columns[1:3]], names)
+
+    names = [*COUNTS, *STATISTICS, "good", "toxic"]
+    schema = ", ".join(f"{name} {'long' if name in COUNTS else 'double'}" for name in names)
+    rows = sample.mapInArrow(measured, schema).toPandas().sort_values(names)
+    good = _fit(features(rows[list(COUNTS)].to_numpy(np.int64)), rows["good"].to_numpy(float), list(FEATURES.values()), lost_share)
+    clean = _fit(rows[list(STATISTICS)].to_numpy(float), 1 - rows["toxic"].to_numpy(float), [-1] * len(STATISTICS), lost_share)
+    return QualityRules(good, clean, term_weights(groups[0] + groups[2], groups[1] + groups[3]))
 
 
 def base_failed(counts: np.ndarray) -> np.ndarray:
@@ -203,31 +252,31 @@ def base_failed(counts: np.ndarray) -> np.ndarray:
     return (counts[:, 0] < 10) | (100 * counts[:, 4] > 20 * counts[:, 0])
 
 
-def judge_quality(docs: DataFrame, trees: BoostedTrees, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Statistics, score and verdict for every document.
+def judge_quality(docs: DataFrame, rules: QualityRules, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Statistics, scores and verdict for every document.
 
-    Returns ``doc_id``, COUNTS, ``base_failed``, ``score`` and ``kept``. Null text has no words and fails.
+    Returns ``doc_id``, COUNTS, ``base_failed``, ``score`` (log-odds of a good document),
+    ``clean_score`` (of one that is not toxic) and ``kept``. Null text has no words and fails.
     Repeated rows are judged each; other columns are left out.
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = _counted(batch, 1)
-            failed, score = base_failed(counts), trees.score(features(counts))
-            columns = [batch.column(0), *counts.T, failed, score, ~failed & (score >= trees.cut)]
-            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], ["doc_id", *COUNTS, "base_failed", "score", "kept"])
+            counts, good, clean, kept = rules.judge(batch.column(1))
+            columns = map(pa.array, (*counts.T, base_failed(counts), good, clean, kept))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
 
-    schema = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, score double, kept boolean"
+    names = ["doc_id", *COUNTS, "base_failed", "score", "clean_score", "kept"]
+    schema = ", ".join(f"{c} long" for c in names[:-4]) + ", base_failed boolean, score double, clean_score double, kept boolean"
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(judge, schema)
 
 
-def keep_good(docs: DataFrame, trees: BoostedTrees, text_col: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, rules: QualityRules, text_col: str = "text") -> DataFrame:
     """The documents that ``judge_quality`` keeps, with all their columns."""
     at = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = _counted(batch, at)
-            yield batch.filter(pa.array(~base_failed(counts) & (trees.score(features(counts)) >= trees.cut)))
+            yield batch.filter(pa.array(rules.judge(batch.column(at))[3]))
 
     return docs.mapInArrow(keep, docs.schema)

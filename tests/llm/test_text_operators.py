@@ -20,7 +20,7 @@ from rakeweave.llm.mixing import mix_to_targets, mixed_documents
 from rakeweave.llm.near_copies import near_copies
 from rakeweave.llm.packing import pack_documents, plan_sequences
 from rakeweave.llm.personal_data import find_personal_data, locate_personal_data
-from rakeweave.llm.quality import BoostedTrees, judge_quality, keep_good
+from rakeweave.llm.quality import BoostedTrees, QualityRules, judge_quality, keep_good, learn_quality
 from rakeweave.llm.suffix_arrays import remove_repeated_bytes
 from rakeweave.llm.suffix_sort import suffix_array
 from rakeweave.llm.suffix_trees import remove_repeated_passages
@@ -185,7 +185,7 @@ def test_trees_learn_and_respect_constraints():
 
 
 def test_quality_statistics(docs, texts):
-    for r in judge_quality(docs, BoostedTrees()).collect():
+    for r in judge_quality(docs, QualityRules()).collect():
         text = texts[r.doc_id] or ""
         words, lines = WORD.findall(text), [x for x in text.split("\n") if WORD.search(x)]
         windows = defaultdict(list)
@@ -196,6 +196,26 @@ def test_quality_statistics(docs, texts):
         assert r.base_failed == (len(words) < 10 or 100 * len(again) > 20 * len(words))
 
 
+def test_toxic_documents_go_and_clean_ones_stay(spark):
+    """Labels on half of the documents; the verdict counts on the other half. All words are made up."""
+    rng = random.Random(4)
+    syllables = "ka lo mi ru te sa no vi".split()
+    word = lambda: "".join(rng.choice(syllables) for _ in range(rng.randint(2, 4)))
+    rows = []
+    for i in range(3000):
+        words = [word() for _ in range(rng.randint(20, 200))]
+        if i % 7 == 0:
+            for _ in range(3):
+                words.insert(rng.randrange(len(words)), "Zorbl" + rng.choice(["", ",", "s", "ing"]))
+        rows.append((i, " ".join(words), 1, int(i % 7 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+    labels = docs.where("doc_id < 1500").drop("text").union(spark.createDataFrame([(5, None, None), (None, 1, 0)], "doc_id long, quality int, toxic int"))
+    kept = {r.doc_id for r in keep_good(docs, learn_quality(docs, labels)).where("doc_id >= 1500").collect()}
+    clean = {i for i in range(1500, 3000) if i % 7}
+    assert not kept - clean and len(clean - kept) < 0.01 * len(clean)
+    assert keep_good(docs, learn_quality(docs, labels.where("false"))).count() == 3000
+
+
 def test_fingerprints_follow_an_edit(docs, texts):
     ids = sorted(texts)
     got = {r.doc_id: r for r in fingerprint_edits(docs).collect()}
@@ -236,7 +256,7 @@ def test_odd_rows_and_empty_tables(spark, odd):
         "near": lambda d: near_copies(d),
         "lines": lambda d: drop_repeated_lines(d),
         "packing": lambda d: pack_documents(d, tokenizer),
-        "quality": lambda d: judge_quality(d, BoostedTrees()),
+        "quality": lambda d: judge_quality(d, QualityRules()),
         "prints": lambda d: fingerprint_edits(d),
         "personal": lambda d: locate_personal_data(d),
         "mixing": lambda d: mixed_documents(d, labelled, {"x": 1.0}),
@@ -244,6 +264,6 @@ def test_odd_rows_and_empty_tables(spark, odd):
     for name, operator in by_row.items():
         assert operator(odd).count() >= 6, name
         assert operator(odd.where("false")).count() == 0, name
-    assert keep_good(odd, BoostedTrees()).columns == odd.columns
+    assert keep_good(odd, QualityRules()).columns == odd.columns
     whole = {r.n_removed for r in remove_repeated_passages(odd).collect()}
     assert whole == {0}
