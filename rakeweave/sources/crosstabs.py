@@ -7,6 +7,11 @@ with null matching null.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -90,14 +95,44 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+def check_files(table: DataFrame, declared: T.StructType, what: str) -> None:
+    """Raise when any of the table's Parquet files lacks a declared column.
+
+    Spark takes the schema from one file and would fill a column that another file lacks with nulls;
+    a column of another type fails by itself when it is read. File footers are read on the executors,
+    with pyarrow, which must be able to open the store. One file needs no check beyond its schema.
+    """
+    files = table.inputFiles()
+    if len(files) < 2:
+        return
+    names = declared.names
+
+    def lacking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            problems = []
+            for uri in batch.column(0).to_pylist():
+                store, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+                have = set(pq.read_schema(path, filesystem=store).names)
+                problems += [f"missing column {name} in {uri}" for name in names if name not in have]
+            yield pa.RecordBatch.from_arrays([pa.array(problems, pa.string())], ["problem"])
+
+    spark = table.sparkSession
+    slots = min(len(files), spark.sparkContext.defaultParallelism)
+    listed = spark.createDataFrame([(f,) for f in files], "file STRING").repartition(slots)
+    problems = [row.problem for row in listed.mapInArrow(lacking, "problem STRING").limit(10).collect()]
+    if problems:
+        raise SchemaMismatch(f"{what}: " + "; ".join(sorted(problems)))
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet table after checking its stored schema against ``schema``.
+    """Read a Parquet table after checking the stored schema of its files against ``schema``.
 
     Only file metadata is read for the check. Rows come back unchanged, in declared column
-    order; a column of another type is an error, never a column of nulls.
+    order; a column that is missing or of another type is an error, never a column of nulls.
     """
     stored = spark.read.parquet(path)
     check_schema(stored.schema, schema, path)
+    check_files(stored, schema, path)
     return stored.select(*[f.name for f in schema.fields])
 
 

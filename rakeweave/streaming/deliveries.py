@@ -21,17 +21,22 @@ from pyspark.sql import functions as F
 
 from rakeweave.operators.validate import assist_delivery_rules, split_by_rules
 from rakeweave.plans.jobs import upsert_current
-from rakeweave.sources.crosstabs import DECLARED_SCHEMAS, cell_key
+from rakeweave.sources.crosstabs import DECLARED_SCHEMAS, cell_key, read_declared
 from rakeweave.storage import list_children, remove_own, scratch_path
 
 
 def read_delivery_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A delivered table read as a stream of new files under its declared schema."""
+    """A delivered table read as a stream of new files under its declared schema.
+
+    Files that are there when the stream is set up must hold every declared column.
+    """
+    # The glob matches the table file itself or one folder per delivery (table_001.parquet, ...).
+    path = f"{folder.rstrip('/')}/{table}*.parquet"
+    read_declared(spark, path, DECLARED_SCHEMAS[table])
     reader = spark.readStream.schema(DECLARED_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The glob matches the table file itself or one folder per delivery (table_001.parquet, ...).
-    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
+    return reader.parquet(path)
 
 
 def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:

@@ -72,7 +72,7 @@ def test_current_cells_keep_latest_and_match_null_keys(spark):
 def test_dimension_order_ids_and_round_trip(spark):
     df = spark.createDataFrame([("pear",), ("apple",), (None,), ("fig",), ("apple",)], "fruit STRING")
     df = df.withColumn("row", F.monotonically_increasing_id())
-    with pytest.warns(UserWarning, match="Replacing 1"):
+    with pytest.warns(UserWarning, match="1 rows have no label"):
         dim = make_dimension(df, "fruit", first_levels=["pear", "kiwi"])
     assert [(r[0], r[1]) for r in dim.orderBy("fruit_id").collect()] == [
         (1, "pear"), (2, "apple"), (3, "fig"), (4, "Unknown or not applicable")
@@ -118,6 +118,28 @@ def test_scan_refuses_changed_types(spark, tmp_path):
         read_declared(spark, path, crosstab_schema("age_sex_counts"))
 
 
+@pytest.mark.parametrize("lacking_first", [True, False])
+def test_every_file_must_hold_the_declared_columns(spark, tmp_path, lacking_first):
+    schema = crosstab_schema("english_sex_counts")
+    whole = spark.createDataFrame([("10000000001", True, "Male", 3, dt.datetime(2026, 3, 2))], schema)
+    path = str(tmp_path / "english sex.parquet")
+    for part in (whole.drop("only_english"), whole) if lacking_first else (whole, whole.drop("only_english")):
+        part.coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="missing column only_english"):
+        read_declared(spark, path, schema)
+    both = str(tmp_path / "both.parquet")
+    whole.union(whole).repartition(2).write.parquet(both)
+    assert read_declared(spark, both, schema).count() == 2
+
+
+def test_dimension_keeps_given_levels(spark):
+    df = spark.createDataFrame([("low",), ("high",), (None,), ("extra",), ("high",)], "size STRING")
+    dim = make_dimension(df, "size", first_levels=["high"], levels=["low", "middle", "high"], na_label="none", warn_nulls=False)
+    assert [(r["size_id"], r["size"]) for r in dim.orderBy("size_id").collect()] == [
+        (1, "high"), (2, "low"), (3, "middle"), (4, "extra"), (5, "none")
+    ]
+
+
 def _zip(members: dict[str, bytes]) -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:
