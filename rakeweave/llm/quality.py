@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rakeweave.llm.texts import byte_codes, gram_hashes, mixed, span_hashes, text_buffer, text_chunks, word_spans
+from rakeweave.llm.texts import CHUNK_BYTES, byte_codes, gram_hashes, mixed, small_batches, span_hashes, text_buffer, text_chunks, word_spans
 from rakeweave.llm.word_terms import STATISTICS, TERMS, count_terms, term_weights, weight_statistics
 from rakeweave.storage import scratch_path
 
@@ -183,7 +183,7 @@ class QualityRules:
 def _measured(texts: pa.Array, measure: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """COUNTS and the word STATISTICS from ``measure``, which also gets the number of the first text."""
     counts, words = [np.zeros((0, len(COUNTS)), np.int64)], [np.zeros((0, len(STATISTICS)))]
-    for first, data, offsets in text_chunks(*text_buffer(texts)):
+    for first, data, offsets in text_chunks(*text_buffer(texts), CHUNK_BYTES // 4):
         counts.append(text_counts(data, offsets))
         words.append(measure(data, offsets, first))
     return np.concatenate(counts), np.concatenate(words)
@@ -229,7 +229,7 @@ def learn_quality(
     halves = [term_weights(groups[2], groups[3]), term_weights(groups[0], groups[1])]
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             half = batch.column(3).to_numpy()
 
             def other_half(data: np.ndarray, offsets: np.ndarray, first: int) -> np.ndarray:
@@ -261,7 +261,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules, id_col: str = "doc_id",
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             counts, good, clean, kept = rules.judge(batch.column(1))
             columns = map(pa.array, (*counts.T, base_failed(counts), good, clean, kept))
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
@@ -276,7 +276,7 @@ def keep_good(docs: DataFrame, rules: QualityRules, text_col: str = "text") -> D
     at = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield batch.filter(pa.array(rules.judge(batch.column(at))[3]))
 
     return docs.mapInArrow(keep, docs.schema)
