@@ -22,7 +22,8 @@ from rakeweave.storage import scratch_path
 
 END = 0  # the id behind every document
 CACHED_WORDS = 1 << 21  # words whose ids a worker remembers
-_GROUP_WORDS = 1 << 20
+_GROUP_WORDS = 1 << 18
+_BATCH_WORDS = 1 << 13  # the tokenizer's results take far more memory than the ids in them
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
@@ -54,11 +55,10 @@ class WordEncoder:
         known[inside] = self.words[at[inside]] == distinct[inside]
         new = first[~known]
         if len(new):
-            texts = [data[a:b].tobytes().decode() for a, b in zip(begins[new].tolist(), ends[new].tolist())]
-            codes = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            counts = np.fromiter(map(len, codes), np.int64, len(codes))
+            ids, counts = zip(*(self._tokens(data, begins[part], ends[part]) for part in np.split(new, range(_BATCH_WORDS, len(new), _BATCH_WORDS))))
+            counts = np.concatenate(counts)
             starts = len(self.ids) + np.cumsum(counts) - counts
-            self.ids = np.concatenate([self.ids, np.array([i for c in codes for i in c], np.uint32)])
+            self.ids = np.concatenate([self.ids, *ids])
             words = np.concatenate([self.words, distinct[~known]])
             order = np.argsort(words, kind="stable")
             self.words = words[order]
@@ -67,6 +67,12 @@ class WordEncoder:
             at = np.searchsorted(self.words, distinct)
         return self.starts[at][member], self.counts[at][member]
 
+    def _tokens(self, data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all these words in a row, and how many each word has."""
+        texts = [data[a:b].tobytes().decode() for a, b in zip(begins.tolist(), ends.tolist())]
+        codes = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.array([i for c in codes for i in c], np.uint32), np.fromiter(map(len, codes), np.int64, len(codes))
+
 
 _encoder = functools.cache(WordEncoder)
 
