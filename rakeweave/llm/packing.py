@@ -21,51 +21,48 @@ from rakeweave.llm.texts import byte_codes, span_hashes, text_buffer, text_chunk
 from rakeweave.storage import scratch_path
 
 END = 0  # the id behind every document
-CACHED_WORDS = 1 << 21  # words whose ids a worker remembers
-_GROUP_WORDS = 1 << 18
+CACHED_WORDS, CACHED_IDS = 1 << 20, 6  # words that a worker remembers, and ids of each at most
+_GROUP_WORDS = 1 << 17
 _BATCH_WORDS = 1 << 13  # the tokenizer's results take far more memory than the ids in them
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
 class WordEncoder:
-    """Token ids of words, each distinct word encoded once.
+    """Token ids of words, remembered in a table of fixed size.
 
     For tokenizers that split at white space before anything else, so that a text's ids are its
-    words' ids in a row.
+    words' ids in a row. A word's hash says where it is kept; a newer word there takes its place.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.clear()
+        self.words = np.zeros(CACHED_WORDS, np.uint64)
+        self.counts = np.zeros(CACHED_WORDS, np.uint8)  # 0 where no word is kept
+        self.ids = np.zeros((CACHED_WORDS, CACHED_IDS), np.uint32)
 
-    def clear(self) -> None:
-        self.words, self.starts, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.array([END], np.uint32)
-
-    def encode(self, hashes: np.ndarray, data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every word where its ids stand in ``ids``, and how many they are."""
+    def encode(self, hashes: np.ndarray, data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, the first of them END, and for every word where its own begin and how many they are."""
         distinct, first, member = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.words) > CACHED_WORDS:
-            self.clear()
-        at = np.searchsorted(self.words, distinct)
-        known = np.zeros(len(distinct), bool)
-        inside = at < len(self.words)
-        known[inside] = self.words[at[inside]] == distinct[inside]
-        new = first[~known]
-        if len(new):
-            ids, counts = zip(*(self._tokens(data, begins[part], ends[part]) for part in np.split(new, range(_BATCH_WORDS, len(new), _BATCH_WORDS))))
-            counts = np.concatenate(counts)
-            starts = len(self.ids) + np.cumsum(counts) - counts
-            self.ids = np.concatenate([self.ids, *ids])
-            words = np.concatenate([self.words, distinct[~known]])
-            order = np.argsort(words, kind="stable")
-            self.words = words[order]
-            self.starts = np.concatenate([self.starts, starts])[order]
-            self.counts = np.concatenate([self.counts, counts])[order]
-            at = np.searchsorted(self.words, distinct)
-        return self.starts[at][member], self.counts[at][member]
+        slot = (distinct % np.uint64(CACHED_WORDS)).astype(np.int64)
+        counts = np.where(self.words[slot] == distinct, self.counts[slot], 0).astype(np.int64)
+        old, new = np.flatnonzero(counts), np.flatnonzero(counts == 0)
+        held = self.ids[slot[old]][np.arange(CACHED_IDS) < counts[old, None]]
+        batches = np.split(first[new], range(_BATCH_WORDS, len(new), _BATCH_WORDS))
+        fresh, sizes = zip(*(self._tokens(data, begins[part], ends[part]) for part in batches))
+        ids = np.concatenate([np.array([END], np.uint32), held, *fresh])
+        counts[new] = np.concatenate(sizes)
+        order = np.append(old, new)
+        starts = np.zeros(len(distinct), np.int64)
+        starts[order] = 1 + np.cumsum(counts[order]) - counts[order]
+
+        kept = new[(counts[new] > 0) & (counts[new] <= CACHED_IDS)]
+        places, at = np.unique(slot[kept], return_index=True)
+        kept = kept[at]
+        self.words[places], self.counts[places] = distinct[kept], counts[kept]
+        self.ids[places] = ids[np.minimum(starts[kept, None] + np.arange(CACHED_IDS), len(ids) - 1)]
+        return ids, starts[member], counts[member]
 
     def _tokens(self, data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all these words in a row, and how many each word has."""
@@ -82,11 +79,11 @@ def _pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int, with_id
 
     def cut(data: np.ndarray, docs: np.ndarray, words: list) -> pa.RecordBatch:
         hashes, begins, ends, sizes = (np.concatenate(x) for x in zip(*words))
-        starts, counts = encoder.encode(hashes, data, begins, ends) if len(hashes) else (begins, begins)
+        known, starts, counts = encoder.encode(hashes, data, begins, ends)
         behind = np.cumsum(sizes)
         starts, counts = np.insert(starts, behind, 0), np.insert(counts, behind, 1)  # the end after each document
         after = np.cumsum(counts)
-        ids = encoder.ids[np.arange(after[-1]) + np.repeat(starts - (after - counts), counts)]
+        ids = known[np.arange(after[-1]) + np.repeat(starts - (after - counts), counts)]
         stops = after[behind + np.arange(len(sizes))]
         rows: list[list] = [[], [], [], [], [], []]
         for doc, a, b in zip(docs.tolist(), np.append(0, stops[:-1]).tolist(), stops.tolist()):

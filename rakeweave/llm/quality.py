@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rakeweave.llm.texts import CHUNK_BYTES, byte_codes, gram_hashes, mixed, small_batches, span_hashes, text_buffer, text_chunks, word_spans
+from rakeweave.llm.texts import byte_codes, gram_hashes, mixed, small_batches, span_hashes, text_buffer, text_chunks, word_spans
 from rakeweave.llm.word_terms import STATISTICS, TERMS, count_terms, term_weights, weight_statistics
 from rakeweave.storage import scratch_path
 
@@ -183,7 +183,7 @@ class QualityRules:
 def _measured(texts: pa.Array, measure: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """COUNTS and the word STATISTICS from ``measure``, which also gets the number of the first text."""
     counts, words = [np.zeros((0, len(COUNTS)), np.int64)], [np.zeros((0, len(STATISTICS)))]
-    for first, data, offsets in text_chunks(*text_buffer(texts), CHUNK_BYTES // 4):
+    for first, data, offsets in text_chunks(*text_buffer(texts)):
         counts.append(text_counts(data, offsets))
         words.append(measure(data, offsets, first))
     return np.concatenate(counts), np.concatenate(words)
