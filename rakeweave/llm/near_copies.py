@@ -27,9 +27,8 @@ SKETCH = 64  # min-hash values of a document
 TREES = 12  # finds a pair of similarity 0.8 with a chance of over 0.999
 SHALLOW, DEEP = 4, 10  # levels before nodes are compared, and before those too large then are
 NODE_DOCS = 256  # documents of a node compared exhaustively
-BLOCK_DOCS = 2048  # documents of a suggested group whose full sets meet in one task
-PIVOTS = 32  # documents of a larger group that meet all others
-ROUNDS = 4  # random divisions of a larger group into blocks
+BLOCK_DOCS = 2048  # documents whose full sets meet at once
+PIVOTS = 8  # documents of a larger suggested group that meet all others first
 GROUP_DOCS = 1000  # documents handed to one call of a task
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -217,6 +216,57 @@ def _suggested(reps: DataFrame, percent: int) -> DataFrame:
     return links
 
 
+def _linked_groups(texts: DataFrame, suggested: DataFrame, size: int, percent: int) -> DataFrame:
+    """Components of documents linked by their full sets, looked for within suggested groups.
+
+    A group of up to BLOCK_DOCS documents meets at once. A larger one is first cut into blocks that share
+    a few pivots, which joins most near copies of one text. Whoever is not in the group's largest
+    component after that meets all others of the group, so no pair is left out.
+    """
+    spark = texts.sparkSession
+    folder = scratch_path(spark, "links")
+    groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 8, 1)
+
+    def links(placed: DataFrame, name: str) -> DataFrame:
+        (
+            texts.join(placed, "doc")
+            .groupBy(F.pmod(F.xxhash64("root", "block"), F.lit(groups)).alias("part"))
+            .applyInArrow(lambda g: _confirmed(g.select(["doc", "text", "root", "block"]), size, percent), "a long, b long")
+            .write.parquet(f"{folder}/{name}")
+        )
+        return spark.read.parquet(f"{folder}/{name}")
+
+    sizes = suggested.groupBy("root").agg(F.count("*").alias("size"))
+    blocks = F.ceil(F.col("size") / BLOCK_DOCS)
+    pivot = (F.col("node") == F.col("root")) | (F.pmod(F.xxhash64("node"), F.col("size")) < PIVOTS)
+    own = F.array(F.pmod(F.xxhash64("node"), blocks))
+    placed = suggested.join(sizes, "root").select(
+        F.col("node").alias("doc"), "root", F.explode(F.when(pivot, F.sequence(F.lit(0), blocks - 1)).otherwise(own)).alias("block")
+    )
+    found = connected_components(links(placed, "first"))
+
+    large = suggested.join(sizes.where(F.col("size") > BLOCK_DOCS), "root").join(found.withColumnRenamed("root", "own"), "node", "left")
+    large = large.select("node", "root", F.coalesce("own", "node").alias("own"))
+    counts = large.groupBy("root", "own").count().groupBy("root").agg(
+        F.max_by("own", F.struct("count", "own")).alias("main"), F.max("count").alias("inside"), F.sum("count").alias("size")
+    )
+    # Blocks of outsiders come first; each of them meets every other block.
+    half = max(BLOCK_DOCS // 2, 1)
+    counts = counts.where("size > inside").withColumns({"outer": F.ceil((F.col("size") - F.col("inside")) / half), "inner": F.ceil(F.col("inside") / half)})
+    if counts.isEmpty():
+        return found
+    outside = F.col("own") != F.col("main")
+    block = F.when(outside, F.pmod(F.xxhash64("node"), F.col("outer"))).otherwise(F.col("outer") + F.pmod(F.xxhash64("node"), F.col("inner")))
+    others = F.sequence(F.lit(0), F.when(outside, F.col("outer") + F.col("inner")).otherwise(F.col("outer")) - 1)
+    met = (
+        large.join(counts, "root")
+        .select(F.col("node").alias("doc"), "root", (F.col("outer") + F.col("inner")).alias("all"), block.alias("one"), F.explode(others).alias("other"))
+        .where("one <> other")
+        .select("doc", "root", (F.least("one", "other") * F.col("all") + F.greatest("one", "other")).alias("block"))
+    )
+    return connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links(met, "rest")))
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
     """Groups of near copies: documents linked by sets at least ``percent`` per cent alike.
 
@@ -237,23 +287,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     low_bytes = F.unhex(F.regexp_replace(F.hex("sketch"), "(..)......", "$1"))
     suggested = connected_components(_suggested(first.withColumn("low_sketch", low_bytes), percent))
 
-    # Full sets: each suggested group meets in one block, or in several where it is large.
-    sizes = suggested.groupBy("root").agg(F.count("*").alias("size"))
-    blocks = F.ceil(F.col("size") / BLOCK_DOCS).cast("int")
-    pivot = (F.col("node") == F.col("root")) | (F.pmod(F.xxhash64("node"), F.col("size")) < PIVOTS)
-    own = F.transform(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), lambda r: (r * blocks + F.pmod(F.xxhash64("node", r), blocks)).cast("int"))
-    everywhere = F.sequence(F.lit(0), blocks * ROUNDS - 1)
-    placed = suggested.join(sizes, "root").select(
-        F.col("node").alias("doc"), "root",
-        F.explode(F.when(blocks == 1, F.array(F.lit(0))).when(pivot, everywhere).otherwise(own)).alias("block"),
-    )
-    groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 8, 1)
-    links = (
-        texts.join(placed, "doc")
-        .groupBy(F.pmod(F.xxhash64("root", "block"), F.lit(groups)).alias("part"))
-        .applyInArrow(lambda g: _confirmed(g.select(["doc", "text", "root", "block"]), shingle, percent), "a long, b long")
-    )
-    found = connected_components(links).select(F.col("node").alias("rep"), "root")
+    found = _linked_groups(texts, suggested, shingle, percent).withColumnRenamed("node", "rep")
     classes = one.join(found, "rep", "left").select("high", "low", F.coalesce("root", "rep").alias("root"))
     component = F.when((F.col("n") > 0) & F.col("doc").isNotNull(), F.col("root")).otherwise(F.col("doc"))
     return signed.join(classes, ["high", "low"], "left").select(

@@ -115,6 +115,17 @@ def test_near_copies(docs, texts, size):
     assert got == {i: (len(sets[i]), root[i], root[i] == i) for i in texts}
 
 
+def test_variants_linked_only_by_their_base(spark, monkeypatch):
+    """Made-up words: every variant is near the base but not near another variant, in a group of many blocks."""
+    monkeypatch.setattr("rakeweave.llm.near_copies.BLOCK_DOCS", 16)
+    rng = random.Random(3)
+    base = [f"w{k}" for k in range(100)]
+    rows = [(i, " ".join(rng.sample(base, 90) + [f"v{i}x{k}" for k in range(10)])) for i in range(200)]
+    rows[120] = (120, " ".join(base))
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), shingle=1)
+    assert {r.component_id for r in got.collect()} == {0}
+
+
 def test_components_of_a_path(spark):
     edges = spark.range(1, 40).selectExpr("id as a", "id - 1 as b").union(spark.createDataFrame([(90, 80), (80, 90), (7, 7)], "a long, b long"))
     assert {r.node: r.root for r in connected_components(edges).collect()} == {i: 0 for i in range(40)} | {80: 80, 90: 80}
