@@ -25,6 +25,7 @@ from rakeweave.storage import scratch_path
 
 SKETCH = 64  # min-hash values of a document
 TREES = 12  # finds a pair of similarity 0.8 with a chance of over 0.999
+DEEP_TREES = 40  # does so at the deeper levels too, which fewer common nodes reach
 SHALLOW, DEEP = 4, 10  # levels before nodes are compared, and before those too large then are
 NODE_DOCS = 256  # documents of a node compared exhaustively
 BLOCK_DOCS = 2048  # documents whose full sets meet at once
@@ -64,14 +65,12 @@ def sketches(shingles: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return out
 
 
-def chosen_paths(sketch: np.ndarray, levels: int) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes that documents reach ``levels`` down in all trees: row of the document, node.
+def chosen_paths(sketch: np.ndarray, rows: np.ndarray, nodes: np.ndarray, levels: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes ``levels`` below ``nodes`` that documents reach: row of the document, node.
 
     A node branches on one coordinate, every fourth on two: 1.25 on average, so that of a pair
     with similarity 0.8 one common node stays on average, however deep the tree.
     """
-    rows = np.tile(np.arange(len(sketch)), TREES)
-    nodes = mixed(np.repeat(np.arange(1, TREES + 1, dtype=np.uint64), len(sketch)))
     for _ in range(levels):
         twice = np.flatnonzero(nodes % np.uint64(4) == 0)
         second = np.append(np.zeros(len(nodes), np.uint64), np.ones(len(twice), np.uint64))
@@ -102,9 +101,19 @@ def _sketch_matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, SKETCH)
 
 
-def _paths(batches: Iterator[pa.RecordBatch], levels: int) -> Iterator[pa.RecordBatch]:
+def _paths(batches: Iterator[pa.RecordBatch], trees: int) -> Iterator[pa.RecordBatch]:
+    """The nodes SHALLOW levels down in the first ``trees`` trees."""
     for batch in batches:
-        rows, nodes = chosen_paths(_sketch_matrix(batch.column(1)), levels)
+        roots = mixed(np.repeat(np.arange(1, trees + 1, dtype=np.uint64), batch.num_rows))
+        rows, nodes = chosen_paths(_sketch_matrix(batch.column(1)), np.tile(np.arange(batch.num_rows), trees), roots, SHALLOW)
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(nodes.view(np.int64))], ["doc", "node"])
+
+
+def _deeper_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes DEEP levels down below given nodes of documents."""
+    for batch in batches:
+        nodes = batch.column(2).to_numpy(zero_copy_only=False).view(np.uint64)
+        rows, nodes = chosen_paths(_sketch_matrix(batch.column(1)), np.arange(batch.num_rows), nodes, DEEP - SHALLOW)
         yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(nodes.view(np.int64))], ["doc", "node"])
 
 
@@ -191,29 +200,30 @@ def _suggested(reps: DataFrame, percent: int) -> DataFrame:
     """Links between documents that meet in a node and look alike by sketch."""
     spark = reps.sparkSession
     folder = scratch_path(spark, "paths")
-    links = None
-    members = reps.select("doc", "sketch")
-    for levels in (SHALLOW, DEEP):
-        members.mapInArrow(lambda batches, levels=levels: _paths(batches, levels), "doc long, node long").write.parquet(f"{folder}/{levels}")
-        paths = spark.read.parquet(f"{folder}/{levels}")
-        sizes = paths.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        met = paths.join(sizes, "node")
-        last = levels == DEEP
-        compared = met if last else met.where(F.col("size") <= NODE_DOCS)
-        # Nodes still too large in the end hold near copies of one text: they are compared in random parts.
-        part = F.when(F.col("size") > NODE_DOCS, F.pmod(F.xxhash64("doc", "node"), F.ceil(F.col("size") / NODE_DOCS))).otherwise(0)
-        compared = compared.select("doc", F.xxhash64("node", part).alias("node"))
-        groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4, 1)
+    groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4, 1)
+
+    def nodes(paths: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """Links within the nodes small enough, and the documents of those too large."""
+        paths.write.parquet(f"{folder}/{name}")
+        paths = spark.read.parquet(f"{folder}/{name}")
+        met = paths.join(paths.groupBy("node").agg(F.count("*").alias("size"), F.min("doc").alias("least")).where("size > 1"), "node")
         found = (
-            compared.join(reps.select("doc", "low_sketch"), "doc")
+            met.where(F.col("size") <= NODE_DOCS).select("doc", "node").join(reps.select("doc", "low_sketch"), "doc")
             .groupBy(F.pmod("node", F.lit(groups)).alias("part"))
             .applyInArrow(lambda group: _alike_in_nodes(group.select(["doc", "node", "low_sketch"]), percent), "a long, b long")
             .distinct()
         )
-        links = found if links is None else links.union(found)
-        if not last:
-            members = members.join(met.where(F.col("size") > NODE_DOCS).select("doc").distinct(), "doc", "left_semi")
-    return links
+        return found, met.where(F.col("size") > NODE_DOCS)
+
+    sketched = reps.select("doc", "sketch")
+    links, large = nodes(sketched.mapInArrow(lambda b: _paths(b, TREES), "doc long, node long"), "first")
+    crowded = sketched.join(large.select("doc").distinct(), "doc", "left_semi")
+    more, large = nodes(crowded.mapInArrow(lambda b: _paths(b, DEEP_TREES), "doc long, node long"), "more")
+    below = sketched.join(large.select("doc", "node"), "doc").select("doc", "sketch", "node")
+    deep, large = nodes(below.mapInArrow(_deeper_paths, "doc long, node long"), "deep")
+    # Documents of a node still too large agree in many values: the node is suggested as a whole.
+    whole = large.where("doc <> least").select(F.col("doc").alias("a"), F.col("least").alias("b")).distinct()
+    return links.union(more).union(deep).union(whole)
 
 
 def _linked_groups(texts: DataFrame, suggested: DataFrame, size: int, percent: int) -> DataFrame:

@@ -126,6 +126,17 @@ def test_variants_linked_only_by_their_base(spark, monkeypatch):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_near_copies_in_crowded_nodes(spark, monkeypatch):
+    """Made-up words: pairs exactly as similar as asked for, found though every common node is too large."""
+    monkeypatch.setattr("rakeweave.llm.near_copies.NODE_DOCS", 1)
+    rows = []
+    for i in range(0, 600, 2):
+        common = [f"c{i}x{k}" for k in range(80)]
+        rows += [(j, " ".join(common + [f"o{j}x{k}" for k in range(10)])) for j in (i, i + 1)]
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), shingle=1)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: i - i % 2 for i in range(600)}
+
+
 def test_components_of_a_path(spark):
     edges = spark.range(1, 40).selectExpr("id as a", "id - 1 as b").union(spark.createDataFrame([(90, 80), (80, 90), (7, 7)], "a long, b long"))
     assert {r.node: r.root for r in connected_components(edges).collect()} == {i: 0 for i in range(40)} | {80: 80, 90: 80}
