@@ -19,6 +19,7 @@ from rakeweave.storage import scratch_path
 _SPACE = " \t\n\x0b\x0c\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 KEY = ["high", "low"]  # 96 bits of hash
+BATCH_LINES = 1 << 18  # lines from which on every doubling adds a batch
 
 
 def line_key(line: Column) -> Column:
@@ -75,13 +76,14 @@ def _lines(texts: DataFrame, min_chars: int) -> DataFrame:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 10, batches: int = 2, runs: LineRuns | None = None,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 10, batches: int | None = None, runs: LineRuns | None = None,
     counts: tuple[str, str] | None = None,
 ) -> DataFrame:
     """The documents without lines that a document with a smaller id also holds.
 
     Lines are equal when their keys (``line_key``) are; keys under ``min_chars`` characters never
-    count. The documents go through ``runs`` in ``batches`` ranges of ids. Runs from earlier calls
+    count. The documents go through ``runs`` in ``batches`` ranges of ids; by default their number grows
+    with the logarithm of the number of lines, as every batch reads all runs. Runs from earlier calls
     take part too, as documents that came first. All columns are kept, with the remaining lines
     in ``text_col``; ``counts`` names two columns to add, for lines before and lines dropped. Null text
     is one empty line and stays null when nothing is dropped. Rows without an id are not changed and
@@ -92,8 +94,9 @@ def drop_repeated_lines(
     stored = scratch_path(docs.sparkSession, "lines")
     _lines(texts, min_chars).write.parquet(stored)  # hashes only, so the texts are cut and trimmed once
     lines = docs.sparkSession.read.parquet(stored)
-    low, high = lines.agg(F.min("doc"), F.max("doc")).first()
+    low, high, count = lines.agg(F.min("doc"), F.max("doc"), F.count("*")).first()
     if low is not None:
+        batches = batches or 2 + (count // BATCH_LINES).bit_length()
         edges = [low + (high + 1 - low) * k // batches for k in range(batches + 1)]
         for start, end in zip(edges, edges[1:]):
             if start < end:

@@ -155,6 +155,14 @@ def test_repeated_lines_in_any_number_of_batches(spark, docs, texts):
         assert {r.doc_id: r.text or "" for r in got.collect()} == want
 
 
+def test_many_lines_make_enough_runs_to_merge(spark, docs, monkeypatch):
+    monkeypatch.setattr("rakeweave.llm.line_runs.BATCH_LINES", 8, raising=False)
+    runs = LineRuns(spark)
+    got = drop_repeated_lines(docs, runs=runs)
+    assert len(runs.levels) > 1 and all(len(level) < runs.fanout for level in runs.levels)
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in drop_repeated_lines(docs, batches=1).collect()}
+
+
 def test_packing_is_whole_and_tight(docs, texts):
     from tokenizers import Tokenizer
 
