@@ -12,6 +12,7 @@ dropped as a whole.
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -30,14 +31,20 @@ _IP = re.compile(r"([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://[^\s/@:]{1,256}:[^\s/@]{1,256}@")
-_ACCOUNT = re.compile(r"[\x20:]{0,3}([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
+_ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_ACCOUNT_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}")
+_ACCOUNT_CUES = ("iban", "account", "acct", "konto", "compte", "cuenta")  # in any letter case
+_ACCOUNT_REACH = 64  # characters after a cue in which a number may begin
 
 
 @functools.cache
 def _anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
-    for cue in ("@", "+", "://", "IBAN", *"0123456789"):
+    for cue in ("@", "+", "://", *"0123456789"):
         automaton.add_word(cue, "0" if cue.isdigit() else cue)
+    for cue in _ACCOUNT_CUES:
+        for letters in itertools.product(*zip(cue, cue.upper())):
+            automaton.add_word("".join(letters), "account")
     automaton.make_automaton()
     return automaton
 
@@ -56,7 +63,7 @@ def _valid_account(number: str) -> bool:
 def find_personal_data(text: str) -> list[tuple[int, int, int]]:
     """All spans as (start, kind's place in ``KINDS``, end), in order; ends are exclusive."""
     found = []
-    email_from = ip_from = card_from = phone_from = login_from = 0
+    email_from = ip_from = card_from = phone_from = login_from = account_from = 0
     for last, cue in _anchors().iter(text):
         if cue == "0":
             if last >= card_from and (m := _CARD.match(text, last)):
@@ -87,9 +94,12 @@ def find_personal_data(text: str) -> list[tuple[int, int, int]]:
             if last - 2 >= login_from and (m := _LOGIN.match(text, last - 2)):
                 login_from = m.end()
                 found.append((last + 1, 4, m.end() - 1))
-        elif m := _ACCOUNT.match(text, last + 1):
-            if _valid_account(m[1]):
-                found.append((m.start(1), 5, m.end(1)))
+        else:
+            after = last + 1
+            for start in (after, *(m.start() for m in _ACCOUNT_START.finditer(text, after, after + _ACCOUNT_REACH))):
+                if start >= account_from and (m := _ACCOUNT.match(text, start)) and _valid_account(m[0]):
+                    account_from = m.end()
+                    found.append((start, 5, m.end()))
     return sorted(found)
 
 

@@ -265,6 +265,14 @@ def test_personal_data_spans():
     assert find_personal_data("@" * 50_000 + "1" * 50_000 + "+" * 50_000) == []
 
 
+def test_account_numbers_after_any_cue():
+    # Made up for the test: the number is the usual example of its format.
+    number = "GB82 WEST 1234 5698 7654 32"
+    for before in ("IBAN", "iban ", "IBAN no. ", "Account: ", "Account number (IBAN) is ", "Konto: "):
+        assert find_personal_data(f"{before}{number}.") == [(len(before), 5, len(before) + len(number))], before
+    assert find_personal_data(f"Account: {number[:-1]}3.") == [] == find_personal_data(f"Part {number}.")
+
+
 def test_mixing_meets_targets(spark):
     rng = random.Random(2)
     vocabulary = {"x": [f"x{i}" for i in range(50)], "y": [f"y{i}" for i in range(50)]}
