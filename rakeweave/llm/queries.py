@@ -14,6 +14,7 @@ from rakeweave.llm.near_copies import near_copies
 from rakeweave.llm.packing import pack_documents
 from rakeweave.llm.personal_data import BASE_KINDS, locate_personal_data
 from rakeweave.llm.quality import judge_quality, learn_quality
+from rakeweave.llm.ranked_search import rank_documents
 from rakeweave.llm.suffix_arrays import remove_repeated_bytes
 from rakeweave.llm.suffix_trees import remove_repeated_passages
 from rakeweave.llm.url_rules import RULE_SCHEMA, judge_urls
@@ -102,3 +103,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
     return found.withColumns({"base_sha256": F.sha2(joined(base).cast("binary"), 256), "spans": joined(F.col("spans"))})
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents of the corpus that match each benchmark item best."""
+    return rank_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), k=10)
