@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rakeweave.llm.class_model import score_texts
 from rakeweave.llm.line_runs import drop_repeated_lines
 from rakeweave.llm.merkle import fingerprint_edits
 from rakeweave.llm.mixing import draw_labelled, mix_to_targets
@@ -108,3 +109,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents of the corpus that match each benchmark item best."""
     return rank_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), k=10)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a class model learned from about four fifths of them."""
+    return score_texts(_documents(spark, folder))
