@@ -25,6 +25,13 @@ def current_cells(df: DataFrame, keys: Sequence[str], ts: str = "extracted_at")
     return df.groupBy(*keys).agg(*aggs).select(*df.columns)
 
 
+def first_cells(df: DataFrame, keys: Sequence[str], ts: str = "extracted_at") -> DataFrame:
+    """One row per distinct key: the row with the least ``ts``, as it was delivered first."""
+    values = [c for c in df.columns if c not in keys and c != ts]
+    aggs = [F.min(ts).alias(ts)] + [F.min_by(v, ts).alias(v) for v in values]
+    return df.groupBy(*keys).agg(*aggs).select(*df.columns)
+
+
 def merge_into_current(
     current: DataFrame, updates: DataFrame, keys: Sequence[str], ts: str = "extracted_at"
 ) -> DataFrame:

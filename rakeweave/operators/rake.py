@@ -5,22 +5,21 @@ One *step* fits one margin: every cell with a target is multiplied by
 cells without a target are dropped. One *sweep* applies every margin in order and then rounds.
 ``rake`` repeats sweeps under a cap and a stop rule on the logged mean absolute change.
 
-Physical design, chosen for very large seeds:
-
-* Each margin is joined to the cells once. The join brings the target and a small group id
-  (the row number of the margin row within its partition keys), so sweeps need no label joins.
-* Cells are hash-partitioned on the keys every *local* margin shares (area and sex in the
-  census), replaced by one stored numeric id, and kept as a narrow numeric table bucketed on
-  that id.
-* Within a sweep a cell's weight is its starting weight times one factor per step, so a sweep
-  is computed as *factor tables*: the group sums of each step are a partial aggregate of the
-  stored cells joined to the earlier steps' factors. Local groups aggregate inside their
-  partitions with no shuffle; a *global* margin (such as the national one, six groups) is a
-  small partial aggregate. Factor tables have one row per margin group; they are broadcast
-  when their row count is within a bound and otherwise joined co-partitioned. No sweep sorts
-  or shuffles the cells, and no group is ever gathered into one task.
-* Label columns are not carried through the sweeps. They are restored at the end by joining
-  the group ids back to the margins. Only a column no margin knows is carried.
+Physical design, chosen for very large seeds and margins of any size:
+
+* Cells are hash-partitioned on the keys that most margins share (area and sex in the census),
+  replaced by one stored numeric id, and kept as a narrow numeric table bucketed on that id. Each
+  margin is joined to the cells once, which brings the number of the cell's group.
+* Within a sweep a cell's weight is its starting weight times one factor per step. The factors are
+  kept as *pages*: one row per partition id, with all factors its cells need. A margin that has all
+  partition keys numbers its groups from 1 within the id, so its part of the page is an array. Any
+  other margin (by area only, or national) has groups that many ids share; its part is a map with
+  the groups that occur in that id.
+* Every step is then one join of the cells to the pages on the id alone. The pages are broadcast
+  within a bound and otherwise moved to the cells, so no sweep sorts or shuffles the cells, however
+  large the margins are and whatever keys they have.
+* Label columns are not carried through the sweeps. They are restored at the end from pages of
+  labels. Only a column no margin knows is carried.
 * The table at the end of every sweep is written under the state folder (bucketed, so the next
   sweep reads it co-partitioned). The write cuts the lineage, survives lost executors, and is
   the restart point: a rerun with the same state folder resumes after the last finished sweep.
@@ -40,13 +39,11 @@ from pyspark.sql import functions as F
 
 from rakeweave.operators.margins import Margin, assert_unique_keys
 from rakeweave.sizing import partitions_for_rows
-from rakeweave.storage import list_children, scratch_path
+from rakeweave.storage import list_children, remove_own, scratch_path
 
 _log = logging.getLogger(__name__)
 
-# Group ids of a local margin are packed with the dense partition id into one long key.
-_GROUP_SPAN = 1 << 20
-
+_PID = "_pid"
 _W = "_w"
 _PREV = "_prev"
 
@@ -62,167 +59,150 @@ class RakeResult:
     finished: bool = True  # False when `stop_after` ended the run before the stop rule did
 
 
-def _zero_guard(total: Column, value: Column, on_zero: str, name: str) -> Column:
-    """``value`` unless the group total is 0: then 0 (``keep``) or a job failure (``error``)."""
+def _factor(total: Column, target: Column, on_zero: str, name: str) -> Column:
+    """``target / total``; for a group total of 0 it is 0 (``keep``) or a job failure (``error``)."""
     if on_zero == "error":
         zero = F.raise_error(F.lit(f"margin {name}: a group has zero total weight"))
     elif on_zero == "keep":
         zero = F.lit(0.0)
     else:
         raise ValueError("on_zero must be 'keep' or 'error'")
-    return F.when(total == 0, zero).otherwise(value)
+    return F.when(total == 0, zero).otherwise(target / total)
 
 
 def rake_step(cells: DataFrame, margin: Margin, weight: str = "persons", on_zero: str = "keep") -> DataFrame:
     """Fit ``cells`` to one margin; unmatched cells are dropped, a zero group stays 0.
 
-    A standalone step over labelled cells: an inner join to the margin and a window sum over
-    the margin's keys. ``rake`` uses the same arithmetic on its compact working table.
+    Group totals are an aggregate, combined before the shuffle, that is joined back to the cells, so
+    a margin with few groups costs no shuffle or sort of the cells.
     """
-    t = "_target"
-    m = margin.df.select(*margin.keys, F.col(margin.value).cast("double").alias(t))
-    joined = cells.join(m, list(margin.keys), "inner")
-    total = F.sum(weight).over(Window.partitionBy(*margin.keys))
-    scaled = _zero_guard(total, F.col(weight) * (F.col(t) / total), on_zero, margin.name)
-    return joined.withColumn(weight, scaled).select(*cells.columns)
+    keys = list(margin.keys)
+    targets = margin.df.select(*keys, F.col(margin.value).cast("double").alias("_target"))
+    totals = cells.groupBy(*keys).agg(F.sum(weight).alias("_total")).join(targets, keys)
+    factors = totals.select(*keys, _factor(F.col("_total"), F.col("_target"), on_zero, margin.name).alias("_factor"))
+    return cells.join(factors, keys).withColumn(weight, F.col(weight) * F.col("_factor")).select(*cells.columns)
+
+
+class _Step:
+    """One margin of a fitting: its stored rows with group numbers, and how pages hold its values."""
+
+    def __init__(self, number: int, margin: Margin, partition_keys: Sequence[str]):
+        self.number = number
+        self.margin = margin
+        self.keys = list(margin.keys)
+        self.local = bool(partition_keys) and all(k in self.keys for k in partition_keys)
+        self.g = f"_g{number}"
+        self.ids = [_PID, self.g] if self.local else [self.g]
+        self.table: DataFrame | None = None  # keys, group number, target, and the partition id if local
+        self.link: DataFrame | None = None  # which groups occur in which partition id, if not local
+        self.entries = 0  # values on all pages together
+
+    def page(self, groups: DataFrame, value: Column, name: str) -> DataFrame:
+        """``value`` of every group, as one row per partition id.
+
+        ``groups`` has a row for each row of the margin, so local group numbers are positions.
+        """
+        entry = F.struct(F.col(self.g), value.alias("value"))
+        if self.local:
+            return groups.groupBy(_PID).agg(F.sort_array(F.collect_list(entry))["value"].alias(name))
+        placed = self.link.join(groups, self.g)
+        return placed.groupBy(_PID).agg(F.map_from_entries(F.collect_list(entry)).alias(name))
+
+    def value(self, name: str) -> Column:
+        """A cell's own value on the page ``name``."""
+        return F.get(F.col(name), F.col(self.g) - 1) if self.local else F.col(name)[F.col(self.g)]
 
 
 class _Plan:
     """The compact working table and what is needed to rebuild labelled output from it."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        seed: DataFrame,
-        margins: Sequence[Margin],
-        weight: str,
-        partition_keys: Sequence[str],
-        num_partitions: int,
-        global_max_rows: int,
-    ):
-        self.spark = spark
-        self.seed_columns = seed.columns
+    def __init__(self, seed: DataFrame, margins: Sequence[Margin], weight: str, partition_keys: Sequence[str], num_partitions: int):
+        self.seed = seed
         self.weight = weight
         self.pk = list(partition_keys)
         self.n = num_partitions
-        self.margins = list(margins)
-        self.steps: list[dict] = []
-        self.seed = seed
+        self.labels = [c for c in seed.columns if c != weight]
+        self.steps = [_Step(i, m, self.pk) for i, m in enumerate(margins)]
         self.pids: DataFrame | None = None
-        label_cols = [c for c in seed.columns if c != weight]
-        for m in self.margins:
-            missing = [k for k in m.keys if k not in label_cols]
+        for s in self.steps:
+            missing = [k for k in s.keys if k not in self.labels]
             if missing:
-                raise ValueError(f"margin {m.name}: keys {missing} are not seed columns")
-        for i, m in enumerate(self.margins):
-            local = bool(self.pk) and all(k in m.keys for k in self.pk)
-            other = [k for k in m.keys if k not in self.pk] if local else list(m.keys)
-            g, t, k = f"_g{i}", f"_t{i}", f"_k{i}"
-            if local:
-                order = [F.col(k).asc_nulls_last() for k in other] or [F.lit(1)]
-                gid = F.row_number().over(Window.partitionBy(*self.pk).orderBy(*order))
-            else:
-                n_rows = m.df.count()
-                if n_rows > global_max_rows:
-                    raise ValueError(
-                        f"margin {m.name} lacks the partition keys {self.pk} and has {n_rows} rows, "
-                        f"more than global_max_rows={global_max_rows}"
-                    )
-                order = [F.col(k).asc_nulls_last() for k in other]
-                gid = F.row_number().over(Window.orderBy(*order))
-            prepared = m.df.select(
-                *m.keys, F.col(m.value).cast("double").alias(t), gid.cast("int").alias(g)
-            )
-            self.steps.append(
-                {"margin": m, "local": local, "g": g, "t": t, "k": k, "keys": list(m.keys), "df": prepared}
-            )
-        covered: dict[str, int] = {}
-        for i, s in enumerate(self.steps):
-            for k in s["keys"]:
+                raise ValueError(f"margin {s.margin.name}: keys {missing} are not seed columns")
+        # Each label comes back from one margin, from a local one where possible.
+        self.owner: dict[str, _Step] = {}
+        for s in sorted(self.steps, key=lambda s: not s.local):
+            for k in s.keys:
                 if k not in self.pk:
-                    covered.setdefault(k, i)
-        self.covered = covered
-        self.carried = [c for c in label_cols if c not in covered and c not in self.pk]
+                    self.owner.setdefault(k, s)
+        self.carried = [c for c in self.labels if c not in self.owner and c not in self.pk]
 
-    def partition_ids(self, store: "_StateStore") -> DataFrame:
-        """A stored dense id (0..n-1) per distinct partition key.
+    def number_groups(self, store: _StateStore) -> None:
+        """Stores the margins with group numbers, and a dense id for every partition key.
 
-        Ids are numbered per Spark partition and shifted by the row counts of the partitions
-        before it, so no single task orders the whole key list. They are written once under
-        the state folder and reused on restart, so they never change within one fitting.
+        They are written once per fitting: every sweep reads the small tables instead of re-deriving
+        them from the deliveries, and a restart sees the same numbers.
         """
-        if self.pids is None:
-            if not self.pk:
-                self.pids = self.spark.createDataFrame([(0,)], "_pid BIGINT")
-            else:
-                # A cell survives only if every local margin knows its partition keys, so the
-                # keys of the local margins (small tables) are all the ids ever needed.
-                local = [s["df"].select(*self.pk) for s in self.steps if s["local"]]
-                self.pids = store.stored_ids(
-                    lambda: reduce(DataFrame.union, local)
-                    .where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in self.pk]))
-                    .distinct()
-                    .withColumn("_mid", F.monotonically_increasing_id()),
-                    self.pk,
-                )
-        for i, s in enumerate(self.steps):
-            if s["local"]:
-                widest = s["df"].agg(F.max(s["g"])).first()[0] or 0
-                if widest >= _GROUP_SPAN:
-                    raise ValueError(f"margin {s['margin'].name} has {widest} groups in one partition key")
-            key = (F.col("_pid") * F.lit(_GROUP_SPAN) + F.col(s["g"])) if s["local"] else F.col(s["g"]).cast("bigint")
-            keyed = self._with_pid(s["df"]) if s["local"] else s["df"]
-            # Stored once per fitting: every sweep reads the small table instead of
-            # re-deriving it from the deliveries, and a restart sees the same keys.
-            s["keyed"] = store.stored_table(
-                f"margin_{i}",
-                keyed.select(*s["keys"], key.alias(s["k"]), F.col(s["t"])),
+        if self.pk:
+            local = [s.margin.df.select(*self.pk) for s in self.steps if s.local]
+            known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in self.pk])
+            self.pids = store.stored_ids(
+                lambda: reduce(DataFrame.union, local).where(known).distinct().withColumn("_mid", F.monotonically_increasing_id()),
+                self.pk,
             )
-        return self.pids
-
-    def _with_pid(self, df: DataFrame) -> DataFrame:
-        if not self.pk:
-            return df.withColumn("_pid", F.lit(0).cast("bigint"))
-        return df.join(self.pids, self.pk, "left")
-
-    def targets(self, i: int) -> DataFrame:
-        """(group key, target) of step ``i``: one row per margin row, a small table."""
-        s = self.steps[i]
-        return s["keyed"].select(s["k"], s["t"]).where(F.col(s["k"]).isNotNull())
+        for s in self.steps:
+            rows = s.margin.df.select(*s.keys, F.col(s.margin.value).cast("double").alias("_t"))
+            if s.local:
+                order = [F.col(k).asc_nulls_last() for k in s.keys if k not in self.pk] or [F.lit(1)]
+                number = F.row_number().over(Window.partitionBy(*self.pk).orderBy(*order))
+                rows = rows.withColumn(s.g, number).join(self.pids, self.pk)
+            else:
+                rows = rows.withColumn(s.g, F.monotonically_increasing_id())
+            s.table = store.stored_table(f"margin_{s.number}", rows)
 
     def working_table(self) -> DataFrame:
-        """Cells with one group key per margin (null when the margin lacks the cell's group),
+        """Cells with the number of their group in every margin (null when the margin lacks it),
         partitioned on the partition id.
 
-        The seed is hash-partitioned on the partition keys first, so every margin join on keys
-        that include them is co-partitioned (or a broadcast, when Spark finds the margin small)
-        and the wide seed is shuffled once. The narrow result is then partitioned on the id.
+        Cells whose partition keys no margin has get ids below 0. They drop out at the first margin
+        with those keys, but count in the steps before it.
         """
-        cells = self.seed
         if self.pk:
-            cells = cells.repartition(self.n, *self.pk)
-        cells = self._with_pid(cells)
+            spare = -1 - F.pmod(F.xxhash64(*self.pk), F.lit(self.n))
+            cells = self.seed.repartition(self.n, *self.pk).join(self.pids, self.pk, "left")
+            cells = cells.withColumn(_PID, F.coalesce(F.col(_PID), spare))
+        else:
+            cells = self.seed.withColumn(_PID, F.pmod(F.xxhash64(*self.labels), F.lit(self.n)))
         for s in self.steps:
-            right = s["keyed"].select(*s["keys"], s["k"])
-            cells = cells.join(right if s["local"] else F.broadcast(right), s["keys"], "left")
-        cols = ["_pid"] + self.carried + [s["k"] for s in self.steps]
-        narrow = cells.select(*cols, F.col(self.weight).cast("double").alias(_W))
-        return narrow.repartition(self.n, "_pid")
-
-    def labelled(self, work: DataFrame) -> DataFrame:
-        """Restore the label columns from the group keys and return the seed's column layout."""
-        out = work
-        if self.pk:
-            out = out.join(self.pids.select(*self.pk, "_pid"), "_pid", "inner")
-        for i, s in enumerate(self.steps):
-            wanted = [k for k, owner in self.covered.items() if owner == i]
+            cells = cells.join(s.table.select(*s.keys, s.g), s.keys, "left")
+        narrow = cells.select(_PID, *self.carried, *[s.g for s in self.steps], F.col(self.weight).cast("double").alias(_W))
+        return narrow.repartition(self.n, _PID)
+
+    def link_groups(self, store: _StateStore, cells: DataFrame) -> None:
+        """Stores which groups of the margins without all partition keys occur in which partition id."""
+        for s in self.steps:
+            if not s.local:
+                s.link = store.stored_table(f"link_{s.number}", cells.where(F.col(s.g).isNotNull()).select(_PID, s.g).distinct())
+            s.entries = (s.table if s.local else s.link).count()
+
+    def labelled(self, work: DataFrame, broadcast_rows: int) -> DataFrame:
+        """Restore the label columns from pages of labels and return the seed's column layout."""
+        pages, found, rows = self.pids, {}, 0
+        for s in self.steps:
+            wanted = [k for k, owner in self.owner.items() if owner is s]
             if not wanted:
                 continue
-            labels = s["keyed"].select(s["k"], *wanted)
-            out = out.join(labels if s["local"] else F.broadcast(labels), s["k"], "inner")
-        return out.select(
-            *[F.col(_W).alias(c) if c == self.weight else F.col(c) for c in self.seed_columns]
-        )
+            name = f"_l{s.number}"
+            page = s.page(s.table, F.struct(*wanted), name)
+            pages = page if pages is None else pages.join(page, _PID)
+            rows += s.entries
+            found |= {k: s.value(name)[k] for k in wanted}
+        out = work if pages is None else work.join(_moved(pages, rows, broadcast_rows // 10), _PID)
+        return out.select(*[F.col(_W).alias(c) if c == self.weight else found.get(c, F.col(c)).alias(c) for c in self.seed.columns])
+
+
+def _moved(pages: DataFrame, entries: int, bound: int) -> DataFrame:
+    """Pages as the side of a join that moves: broadcast within the bound, else shuffled to the cells."""
+    return F.broadcast(pages) if entries <= bound else pages.hint("shuffle_hash")
 
 
 def _stored_partitions(spark: SparkSession, root: str, count) -> int:
@@ -246,6 +226,8 @@ class _StateStore:
         self.pk = list(pk)
         self.n = n
         self.tag = uuid.uuid4().hex[:10]
+        self.own: list[str] = []  # working tables written by this run
+        self.pages: list[str] = []
 
     def _table_name(self, label: str) -> str:
         return f"rakeweave_{self.tag}_{label}"
@@ -281,9 +263,28 @@ class _StateStore:
         path = f"{self.root}/{label}"
         name = self._table_name(label)
         writer = df.write.mode("overwrite").format("parquet").option("path", path)
-        writer.bucketBy(self.n, "_pid").saveAsTable(name)
+        writer.bucketBy(self.n, _PID).saveAsTable(name)
+        self.own.append(label)
         return self.spark.table(name)
 
+    def forget_work(self) -> None:
+        """Removes this run's working tables but the last two, from which a stopped run can resume."""
+        while len(self.own) > 2:
+            label = self.own.pop(0)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._table_name(label)}")
+            remove_own(self.spark, f"{self.root}/{label}")
+
+    def write_pages(self, pages: DataFrame) -> DataFrame:
+        """Pages of the running sweep as a stored table; ``forget_pages`` removes them."""
+        self.pages.append(f"{self.root}/pages_{self.tag}_{len(self.pages)}")
+        pages.write.parquet(self.pages[-1])
+        return self.spark.read.parquet(self.pages[-1])
+
+    def forget_pages(self, keep: int) -> None:
+        """Removes pages written since there were ``keep``; their names are not used again."""
+        for number in range(keep, len(self.pages)):
+            remove_own(self.spark, self.pages[number])
+
     def has_work(self, label: str) -> bool:
         return "_SUCCESS" in list_children(self.spark, f"{self.root}/{label}")
 
@@ -332,13 +333,13 @@ def rake(
     partition_keys: Sequence[str] | None = None,
     num_partitions: int | None = None,
     state_dir: str | None = None,
-    global_max_rows: int = 100_000,
     stop_after: int | None = None,
     broadcast_rows: int = 2_000_000,
+    log_from: str | None = None,
 ) -> RakeResult:
     """Rake ``seed`` to ``margins`` in order.
 
-    The log starts with the mean target of the first margin. While fewer than ``max_sweeps``
+    The log starts with the mean target of the first margin, or of the one named ``log_from``. While fewer than ``max_sweeps``
     sweeps are done (``None``: no cap) and the smallest logged value exceeds ``tol``
     (``None``: no test), one sweep runs: every margin in order, then rounding to ``round_to``
     decimals (``None``: none), halves away from zero. After each sweep the mean absolute
@@ -351,8 +352,8 @@ def rake(
     as if the job had been stopped. Without ``state_dir`` a fresh folder under the session's
     checkpoint folder is used.
 
-    ``broadcast_rows`` bounds the factor tables that are broadcast; larger ones are joined by
-    a shuffled hash join co-partitioned with the cells.
+    Margins may have any number of rows and any of the seed's columns as keys. ``broadcast_rows``
+    bounds the factors that are broadcast; beyond it they are shuffled to the cells, which stay.
     """
     spark = seed.sparkSession
     if not margins:
@@ -368,17 +369,17 @@ def rake(
         partition_keys = [k for k in margins[0].keys if k in common]
     root = (state_dir or scratch_path(spark, "rake")).rstrip("/")
     n = _stored_partitions(spark, root, lambda: num_partitions or partitions_for_rows(spark, seed.count()))
-    plan = _Plan(spark, seed, margins, weight, partition_keys, n, global_max_rows)
+    plan = _Plan(seed, margins, weight, partition_keys, n)
     store = _StateStore(spark, root, plan.pk, n)
-    plan.partition_ids(store)
+    plan.number_groups(store)
 
     logged = store.logged()
     done = max(logged) if logged else 0
     if logged:
         deltas = [logged[i] for i in range(done + 1)]
     else:
-        first_step = plan.steps[0]
-        first_delta = first_step["df"].agg(F.avg(first_step["t"])).first()[0]
+        first = next(m for m in margins if log_from in (None, m.name))
+        first_delta = first.df.agg(F.avg(F.col(first.value).cast("double"))).first()[0]
         deltas = [float(first_delta) if first_delta is not None else float("nan")]
 
     def keep_going(sweeps_done: int) -> bool:
@@ -403,81 +404,64 @@ def rake(
     if not logged:
         store.write_log(0, deltas[0])
 
+    plan.link_groups(store, current)
+
     ran = 0
     while keep_going(done) and (stop_after is None or ran < stop_after):
         started = time.time()
         # The sweep reads the stored cells once per step; keep them in the columnar cache
         # (spilling to disk when memory is short) for the sweep only. The written table, not
         # the cache, is what cuts the lineage and what a restart reads.
-        source = current.cache()
-        swept, cached = _sweep(source, plan, on_zero, round_to, broadcast_rows)
+        source, before = current.cache(), len(store.pages)
+        swept = _sweep(source, plan, store, on_zero, round_to, broadcast_rows)
         factored = time.time()
         current = store.write_work(swept, f"work_{done + 1:04d}")
         _log.debug("sweep %d: factors in %.1f s, written in %.1f s", done + 1, factored - started, time.time() - factored)
-        for table in [*cached, source]:
-            table.unpersist()
+        store.forget_pages(before)
+        source.unpersist()
         delta = current.agg(F.avg(F.abs(F.col(_W) - F.col(_PREV)))).first()[0]
         done += 1
         ran += 1
         deltas.append(float(delta) if delta is not None else float("nan"))
         store.write_log(done, deltas[-1])
+        store.forget_work()
         _log.info("sweep %d: delta %.6g in %.1f s", done, deltas[-1], time.time() - started)
 
-    fitted = plan.labelled(current.drop(_PREV) if _PREV in current.columns else current)
+    fitted = plan.labelled(current, broadcast_rows)
     return RakeResult(fitted=fitted, history=_history(spark, deltas), sweeps=done, deltas=deltas, finished=not keep_going(done))
 
 
-def _sweep(
-    cells: DataFrame, plan: _Plan, on_zero: str, round_to: int | None, broadcast_rows: int
-) -> tuple[DataFrame, list[DataFrame]]:
-    """One sweep as factor tables: no sort and no shuffle of the cells.
+def _sweep(cells: DataFrame, plan: _Plan, store: _StateStore, on_zero: str, round_to: int | None, broadcast_rows: int) -> DataFrame:
+    """One sweep by pages of factors: no sort and no shuffle of the cells.
 
-    Within a sweep a cell's weight after step i is its starting weight times the factors of
-    steps 0..i of the groups it belongs to, so the group sums of step i are a partial
-    aggregate, by group key, of the stored cells joined to the factor tables of the earlier
-    steps. Each factor table has one row per margin group (target / group sum); it is cached,
-    counted, and broadcast when its row count is at most ``broadcast_rows``, otherwise joined
-    with a shuffled hash join on keys that include the partition id, so the cells never move.
-    Cells whose group a margin lacks (null key) are dropped before that step, exactly as a
-    step-by-step fit would drop them.
+    The group sums of a step are an aggregate of the stored cells, weighted with the factors of the
+    steps before it. Sums of local groups need no shuffle at all, as the cells of such a group share a
+    partition. Sums of other groups are combined before their shuffle, so a national group costs one
+    row per task. Cells whose group a margin lacks drop out before that step. The pages are written
+    after each step, which keeps the plans of later steps short.
     """
-    base = cells.drop(_PREV) if _PREV in cells.columns else cells
-    factors: list[tuple[list[str], DataFrame, str]] = []
-    cached: list[DataFrame] = []
-    alive = F.lit(True)
-
-    def weighted(df: DataFrame) -> tuple[DataFrame, Column]:
-        w = F.col(_W)
-        for keys, table, f in factors:
-            df = df.join(table, keys, "inner")
-            w = w * F.col(f)
-        return df, w
-
-    for i, s in enumerate(plan.steps):
-        k = s["k"]
-        alive = alive & F.col(k).isNotNull()
-        df, w = weighted(base.where(alive))
-        sums = df.groupBy(k).agg(F.sum(w).alias("_s")).join(plan.targets(i), k, "inner")
-        f = f"_f{i}"
-        guarded = _zero_guard(F.col("_s"), F.col(s["t"]) / F.col("_s"), on_zero, s["margin"].name)
-        table = sums.select(k, guarded.alias(f)).cache()
-        cached.append(table)
-        t0 = time.time()
-        rows = table.count()
-        _log.debug("factor table %d: %d rows in %.1f s", i, rows, time.time() - t0)
-        if rows <= broadcast_rows:
-            factors.append(([k], F.broadcast(table), f))
-        else:
-            # Too large to broadcast: join on (partition id, key) so the bucketed cells stay put.
-            with_pid = table.withColumn("_pid", F.shiftright(F.col(k), 20) if s["local"] else F.lit(None))
-            keys = ["_pid", k] if s["local"] else [k]
-            factors.append((keys, with_pid.select(*keys, f).hint("shuffle_hash"), f))
-
-    df, w = weighted(base.where(alive))
+    base = cells.drop(_PREV)
+    pages: DataFrame | None = None
+    entries = 0
+    weight, alive = F.col(_W), F.lit(True)
+
+    def weighted() -> DataFrame:
+        return base.where(alive) if pages is None else base.where(alive).join(_moved(pages, entries, broadcast_rows), _PID)
+
+    for s in plan.steps:
+        alive = alive & F.col(s.g).isNotNull()
+        sums = weighted().groupBy(*s.ids).agg(F.sum(weight).alias("_s"))
+        groups = s.table.select(*s.ids, "_t").join(sums, s.ids, "left")
+        name = f"_f{s.number}"
+        page = s.page(groups, _factor(F.col("_s"), F.col("_t"), on_zero, s.margin.name), name)
+        pages = store.write_pages(page if pages is None else pages.join(page, _PID))
+        entries += s.entries
+        weight = weight * s.value(name)
+
+    out = weighted()
     if round_to is not None:
-        w = F.round(w, round_to)
-    out = df.select(*[c for c in base.columns if c != _W], w.alias(_W), F.col(_W).alias(_PREV))
-    return out, cached
+        weight = F.round(weight, round_to)
+    return out.select(*[c for c in base.columns if c != _W], weight.alias(_W), F.col(_W).alias(_PREV))
 
 
 def rake_sweep(

@@ -75,6 +75,9 @@ CENSUS_MARGINS: dict[str, MarginSpec] = {
                        (("area_code", "area_code", "keep"), ("aust_citizen", "aust_citizen", "flag"),
                         ("sex", "sex", "keep"))),
 }
+# As pop1, but for fitting: residence not stated has a label of its own, since a null matches no cell.
+CENSUS_MARGINS["residence"] = MarginSpec("residence", "age_residence_counts",
+                                         (*CENSUS_MARGINS["pop1"].labels[:2], ("usual_residence", "usual_residence", "fill")))
 NATIONAL_KEYS = ["aust_citizen", "indigenous"]
 NATIONAL_ZERO_VALUE = 3.0
 RAKE_ORDER = ["pop2", "pop3", "pop4", "pop5", "pop6", "pop7", "pop8"]
@@ -163,8 +166,14 @@ class Census:
         joined = feasible_pairs_join(a, b, [AREA, SEX], pairs)
         return joined.select(AREA, "age04514", "needs_assistance", SEX, "age5yr", "indigenous")
 
+    def with_residence(self, partial: DataFrame, residence: DataFrame) -> DataFrame:
+        """Every cell of the partial seed once per usual residence known for its area and broad age band."""
+        bands = self.crosswalk().select("age04514", "age014").distinct()
+        known = residence.select(AREA, "age014", "usual_residence").distinct()
+        return partial.join(F.broadcast(bands), "age04514").join(known, [AREA, "age014"])
+
     def seed(self, partial: DataFrame | None = None, margins: dict[str, DataFrame] | None = None) -> DataFrame:
-        """The unit-weight seed over all eleven dimensions."""
+        """The unit-weight seed over all eleven dimensions, and any more that the partial seed has."""
         source = margins or {}
 
         def get(name: str) -> DataFrame:
@@ -175,7 +184,8 @@ class Census:
             get(n).select(*CENSUS_MARGINS[n].keys).distinct() for n in ("pop4", "pop5", "pop6", "pop7")
         ]
         seed = chained_full_join(partial, others, [AREA, SEX])
-        return seed.select(*SEED_COLUMNS, F.lit(1.0).alias("persons"))
+        further = [c for c in partial.columns if c not in SEED_COLUMNS]
+        return seed.select(*SEED_COLUMNS, *further, F.lit(1.0).alias("persons"))
 
 
 def crosstab_names() -> list[str]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import warnings
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from rakeweave.operators.current import current_cells
 from rakeweave.operators.dimensions import dimension_type_check as check_dimension_types
 from rakeweave.operators.dimensions import encode_dimension, make_dimension
+from rakeweave.operators.margins import Margin
 from rakeweave.operators.profile import distinct_counts, null_counts, preview_head, profile_summary
 from rakeweave.operators.rake import RakeResult
 from rakeweave.operators.rake import rake as _rake
@@ -86,30 +88,32 @@ def _fingerprint(tables: dict[str, DataFrame]) -> str:
     return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
 
 
-def _fit(spark: SparkSession, folder: str, out: str, **kwargs) -> tuple[RakeResult, DataFrame]:
-    """Seed and fit under ``out``, in a folder of their own for these margins.
+def fit_census(census: Census, out: str, margins: list[Margin] | None = None, **kwargs) -> tuple[RakeResult, DataFrame]:
+    """Seed and fit under ``out``, in a folder of their own for these margins (pop2 to pop8 if none are given).
 
     A run with the same margins resumes or reuses what is there; corrected deliveries make other
-    margins and so a new fit.
+    margins and so a new fit. With a margin of usual residence the seed has that dimension too.
     """
-    census = Census(spark, folder)
-    stored = store_margins(spark, folder, out, names=RAKE_ORDER)
+    spark = census.spark
+    margins = margins or census.rake_margins()
+    stored = {m.name: _store(m.df, f"{out}/margins/{m.name}") for m in margins}
     fit = f"{out}/fits/{_fingerprint(stored)}"
     seed_path = f"{fit}/seed"
     if "_SUCCESS" not in list_children(spark, seed_path):
         partial = census.partial_seed(stored["pop2"], stored["pop3"])
+        if "residence" in stored:
+            partial = census.with_residence(partial, stored["residence"])
         write_table(census.seed(partial, stored), seed_path)
     seed = spark.read.parquet(seed_path)
-    result = _rake(
-        seed,
-        census.rake_margins(stored),
-        partition_keys=PARTITION_KEYS,
-        state_dir=f"{fit}/rake_state",
-        **kwargs,
-    )
+    margins = [replace(m, df=stored[m.name]) for m in margins]
+    result = _rake(seed, margins, partition_keys=PARTITION_KEYS, state_dir=f"{fit}/rake_state", **kwargs)
     return result, seed
 
 
+def _fit(spark: SparkSession, folder: str, out: str, **kwargs) -> tuple[RakeResult, DataFrame]:
+    return fit_census(Census(spark, folder), out, **kwargs)
+
+
 def synthesize_population(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The whole job: cross-tabs and the national margin in, the fitted population table out.
 

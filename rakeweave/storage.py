@@ -47,6 +47,34 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def publish_version(df: DataFrame, path: str) -> DataFrame:
+    """Publish ``df`` as the new version of the table at ``path`` and return the stored version.
+
+    The rows are written to a folder of their own first. An empty file whose name gives the version
+    then makes it the current one; creating it is a single step, so a stop at any point leaves the old
+    table or the new one whole, and readers of the old one aren't disturbed. Old versions stay until
+    the owner of the folder removes them.
+    """
+    spark = df.sparkSession
+    version = f"version-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{path}/{version}")
+    jvm = spark.sparkContext._jvm
+    number = max([int(name.split(".")[0]) for name in list_children(spark, f"{path}/_current")], default=0) + 1
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_current/{number:09d}.{version}")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.createNewFile(marker):
+        raise RuntimeError(f"version {number} of {path} exists already")
+    return spark.read.parquet(f"{path}/{version}")
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table that ``publish_version`` keeps."""
+    markers = list_children(spark, f"{path}/_current")
+    if not markers:
+        raise FileNotFoundError(f"nothing is published at {path}")
+    return spark.read.parquet(f"{path}/{max(markers).split('.')[1]}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system that serves it (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
