@@ -295,7 +295,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     one = signed.where("doc is not null and n > 0").groupBy("high", "low").agg(F.min("doc").alias("rep"))
     first = signed.join(one.select(F.col("rep").alias("doc")).distinct(), "doc", "left_semi").where("n > 0")
     low_bytes = F.unhex(F.regexp_replace(F.hex("sketch"), "(..)......", "$1"))
-    suggested = connected_components(_suggested(first.withColumn("low_sketch", low_bytes), percent))
+    # Every branch of the search reads these, so they are found once and stored.
+    stored = scratch_path(spark, "distinct-sketches")
+    first.select("doc", "sketch", low_bytes.alias("low_sketch")).write.parquet(stored)
+    suggested = connected_components(_suggested(spark.read.parquet(stored), percent))
 
     found = _linked_groups(texts, suggested, shingle, percent).withColumnRenamed("node", "rep")
     classes = one.join(found, "rep", "left").select("high", "low", F.coalesce("root", "rep").alias("root"))
