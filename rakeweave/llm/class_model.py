@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rakeweave.llm.texts import byte_codes, pack, small_batches, span_hashes, text_buffer, text_chunks, unpack, word_spans
-from rakeweave.storage import scratch_path
+from rakeweave.storage import remove_own, scratch_path
 
 END = np.uint64(1)  # stands for the end of a text, and for what is before its first word
 CHUNK_ROWS = 2000  # documents in one chunk
@@ -209,12 +209,11 @@ def _chunk_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _looked_up(chunk: pa.Table, found: pa.Table) -> pa.Table:
     """A chunk with the class and the count of each of its words; class CLASSES and count 0 for unknown ones."""
-    row = chunk.to_pylist()[0]
-    size = len(row["words"]) // 8
+    size = int(unpack(chunk.column("codes")[0].as_py(), np.uint32)[0].max()) + 1
     classes, counts = np.full(size, CLASSES, np.uint16), np.zeros(size, np.int64)
     at = found.column("at").to_numpy()
     classes[at], counts[at] = found.column("class").to_numpy(), found.column("n").to_numpy()
-    return chunk.drop_columns(["words"]).append_column("known", pa.array([pack(classes, counts)], pa.binary()))
+    return chunk.append_column("known", pa.array([pack(classes, counts)], pa.binary()))
 
 
 def _tokens(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -309,9 +308,10 @@ def score_texts(docs: DataFrame, held_out: Column | None = None, id_col: str = "
     seen = chunks.mapInArrow(_chunk_words, "word long, n long, uses binary")
     words = stored(seen.repartition("word").sortWithinPartitions("word").mapInArrow(_merge_words, "word long, n long, uses binary"), "words")
     classes = stored(word_classes(words), "classes")
+    remove_own(spark, f"{folder}/words")  # neighbours are only needed to find the classes
 
     found = chunks.select("chunk", "words").mapInArrow(_chunk_lists, "chunk long, at int, word long").join(classes, "word").select("chunk", "at", "class", "n")
-    known = stored(chunks.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(_looked_up, _CHUNK.replace("words binary, ", "") + ", known binary"), "known")
+    known = stored(chunks.drop("words").groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(_looked_up, _CHUNK.replace("words binary, ", "") + ", known binary"), "known")
 
     sizes, once, vocabulary = np.zeros(CLASSES), np.zeros(CLASSES), 0
     for row in classes.groupBy("class").agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once"), F.count("*").alias("words")).collect():
