@@ -30,7 +30,7 @@ SHALLOW, DEEP = 4, 10  # levels before nodes are compared, and before those too
 NODE_DOCS = 256  # documents of a node compared exhaustively
 BLOCK_DOCS = 2048  # documents whose full sets meet at once
 PIVOTS = 8  # documents of a larger suggested group that meet all others first
-GROUP_DOCS = 1000  # documents handed to one call of a task
+FILTER_WORDS = 1 << 20  # 64-bit words of the set of ids that texts are filtered by
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -226,6 +226,18 @@ def _suggested(reps: DataFrame, percent: int) -> DataFrame:
     return links.union(more).union(deep).union(whole)
 
 
+def _mostly_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc`` is in ``ids``, and a few others.
+
+    Ids are hashed into a bit set of fixed size, so it can be broadcast however many there are, and
+    the other rows need no shuffle to be told apart. The more ids, the more others stay.
+    """
+    slot = F.pmod(F.xxhash64("doc"), F.lit(FILTER_WORDS * 64))
+    place = {"word": F.shiftright(slot, 6), "bit": F.pmod(slot, F.lit(64)).cast("int")}
+    words = ids.select("doc").withColumns(place).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    return rows.withColumns(place).join(F.broadcast(words), "word").where(F.getbit("bits", F.col("bit")) == 1).select(*rows.columns)
+
+
 def _linked_groups(texts: DataFrame, suggested: DataFrame, size: int, percent: int) -> DataFrame:
     """Components of documents linked by their full sets, looked for within suggested groups.
 
@@ -236,6 +248,7 @@ def _linked_groups(texts: DataFrame, suggested: DataFrame, size: int, percent: i
     spark = texts.sparkSession
     folder = scratch_path(spark, "links")
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 8, 1)
+    texts = _mostly_among(texts, suggested.select(F.col("node").alias("doc")))
 
     def links(placed: DataFrame, name: str) -> DataFrame:
         (

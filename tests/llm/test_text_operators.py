@@ -17,7 +17,7 @@ from rakeweave.llm.components import connected_components
 from rakeweave.llm.line_runs import LineRuns, drop_repeated_lines
 from rakeweave.llm.merkle import fingerprint_edits
 from rakeweave.llm.mixing import mix_to_targets, mixed_documents
-from rakeweave.llm.near_copies import near_copies
+from rakeweave.llm.near_copies import _mostly_among, near_copies
 from rakeweave.llm.packing import pack_documents, plan_sequences
 from rakeweave.llm.personal_data import find_personal_data, locate_personal_data
 from rakeweave.llm.quality import BoostedTrees, QualityRules, judge_quality, keep_good, learn_quality
@@ -137,6 +137,15 @@ def test_near_copies_in_crowded_nodes(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got.collect()} == {i: i - i % 2 for i in range(600)}
 
 
+def test_texts_without_a_partner_stay_behind(spark, monkeypatch):
+    """None of the asked ids is lost, also when the bit set is nearly full."""
+    rows, ids = spark.range(5000).toDF("doc"), spark.range(0, 5000, 50).toDF("doc")
+    for words, most in ((1 << 20, 110), (2, 5000)):
+        monkeypatch.setattr("rakeweave.llm.near_copies.FILTER_WORDS", words)
+        kept = {r.doc for r in _mostly_among(rows, ids).collect()}
+        assert set(range(0, 5000, 50)) <= kept and len(kept) <= most
+
+
 def test_components_of_a_path(spark):
     edges = spark.range(1, 40).selectExpr("id as a", "id - 1 as b").union(spark.createDataFrame([(90, 80), (80, 90), (7, 7)], "a long, b long"))
     assert {r.node: r.root for r in connected_components(edges).collect()} == {i: 0 for i in range(40)} | {80: 80, 90: 80}
