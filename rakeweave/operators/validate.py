@@ -26,7 +26,7 @@ def rule_reason(rules: Sequence[tuple[str, Column]]) -> Column:
 def assist_delivery_rules() -> list[tuple[str, Column]]:
     """Schema and label checks for age-by-assistance rows, in the order they are reported."""
     return [
-        ("area_code", ~F.col("area_code").rlike("^[0-9]{11}$")),
+        ("area_code", ~F.col("area_code").rlike(r"^[0-9]{11}\z")),
         ("age", ~F.col("age").isin(*AGE04514_LABELS)),
         ("sex", ~F.col("sex").isin(*SEX_LABELS)),
         ("persons", F.col("persons").isNull() | (F.col("persons") < 0)),

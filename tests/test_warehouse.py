@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rakeweave.operators.dimensions import encode_dimension, level_dimension, numbered
+from rakeweave.operators.validate import assist_delivery_rules, split_by_rules
 from rakeweave.plans.warehouse import load_star_schema, stage_download_folder
+from rakeweave.sources.crosstabs import crosstab_schema
 from rakeweave.storage import read_published
 
 UNKNOWN = "Unknown or not applicable"
@@ -109,3 +111,10 @@ def test_ids_last_over_loads(spark, tmp_path):
     assert stored(place) == after
     load_star_schema(deliveries, ["area", "kind"], str(tmp_path / "at once"))
     assert stored(str(tmp_path / "at once")) == after
+
+
+def test_area_code_with_a_newline_is_set_aside(spark):
+    """The codes are made up for the test."""
+    rows = [(code, "0-4", True, "Male", 1, dt.datetime(2026, 3, 2)) for code in ("12345678901", "12345678901\n")]
+    good, bad = split_by_rules(spark.createDataFrame(rows, crosstab_schema("age_assist_sex_counts")), assist_delivery_rules())
+    assert [r.area_code for r in good.collect()] == ["12345678901"] and bad.count() == 1
