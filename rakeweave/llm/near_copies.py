@@ -28,6 +28,7 @@ TREES = 12  # finds a pair of similarity 0.8 with a chance of over 0.999
 DEEP_TREES = 40  # does so at the deeper levels too, which fewer common nodes reach
 SHALLOW, DEEP = 4, 10  # levels before nodes are compared, and before those too large then are
 NODE_DOCS = 256  # documents of a node compared exhaustively
+GROUP_ROWS = 1 << 18  # documents in nodes, each counted once a node, that are compared in one call
 BLOCK_DOCS = 2048  # documents whose full sets meet at once
 PIVOTS = 8  # documents of a larger suggested group that meet all others first
 FILTER_WORDS = 1 << 20  # 64-bit words of the set of ids that texts are filtered by
@@ -134,7 +135,7 @@ def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _alike_in_nodes(group: pa.Table, percent: int) -> pa.Table:
-    """Links among documents of one node whose sketches are nearly as similar as asked for."""
+    """Links among documents that share a node and whose sketches are nearly as similar as asked for."""
     group = group.sort_by([("node", "ascending"), ("doc", "ascending")])
     node, docs = group.column("node").to_numpy(), group.column("doc").to_numpy()
     small = np.frombuffer(b"".join(group.column("low_sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
@@ -148,7 +149,9 @@ def _alike_in_nodes(group: pa.Table, percent: int) -> pa.Table:
         first = first[(small[first] == small[first + step]).sum(1) >= least]
         left.append(first)
         right.append(first + step)
-    root = _roots(len(docs), np.concatenate(left), np.concatenate(right))
+    # Only what is linked with what matters, so all nodes of the call leave one link a document.
+    docs, own = np.unique(docs, return_inverse=True)
+    root = _roots(len(docs), own[np.concatenate(left)], own[np.concatenate(right)])
     linked = root != np.arange(len(docs))
     return pa.table({"a": docs[linked], "b": docs[root[linked]]})
 
@@ -200,12 +203,12 @@ def _suggested(reps: DataFrame, percent: int) -> DataFrame:
     """Links between documents that meet in a node and look alike by sketch."""
     spark = reps.sparkSession
     folder = scratch_path(spark, "paths")
-    groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4, 1)
 
     def nodes(paths: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
         """Links within the nodes small enough, and the documents of those too large."""
         paths.write.parquet(f"{folder}/{name}")
         paths = spark.read.parquet(f"{folder}/{name}")
+        groups = paths.count() // GROUP_ROWS + 1
         met = paths.join(paths.groupBy("node").agg(F.count("*").alias("size"), F.min("doc").alias("least")).where("size > 1"), "node")
         found = (
             met.where(F.col("size") <= NODE_DOCS).select("doc", "node").join(reps.select("doc", "low_sketch"), "doc")
