@@ -1,9 +1,10 @@
-"""Fingerprints of documents as Merkle trees over paragraphs and their pieces.
+"""Fingerprints of documents as Merkle trees over sections, paragraphs and their pieces.
 
-A document's paragraphs are its lines; a paragraph's leaves are runs of a few words. Every leaf
-has a digest, a paragraph's digest is made from its leaves' and the root from the paragraphs'. Equal
-roots mean equal texts. Where roots differ, the differing branches say which paragraphs changed,
-and the share of common leaves says how much. Everything runs as DataFrame functions.
+Empty lines separate a document's sections, and line ends the paragraphs of a section. A paragraph's
+leaves are short runs of words. Every leaf has a digest; the digest of a paragraph is made from its
+leaves', that of a section from its paragraphs', and the root from the sections'. Equal texts have equal
+roots. Where roots differ, following the branches that differ finds the edited paragraphs, and the share
+of common leaves says how much is alike. Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
@@ -11,36 +12,67 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LEAF_WORDS = 4
-LEAF_DIGITS = 6
-_LEAF = f"[ ]*+(?:[^ ]++[ ]*+){{1,{LEAF_WORDS}}}|[ ]++"
+# A leaf ends after a word that ends in one of these, or after eight words. As the words themselves
+# set the borders, leaves line up again behind an insertion.
+LEAF_ENDS = ".,;:!?s"
+_LEAF = rf"(?=[\s\S])[ ]*+(?:[^ ]++(?<![{LEAF_ENDS}])[ ]++){{0,7}}+[^ ]*+[ ]*+"
+LEAF_DIGITS = 10
 ID_BLOCK = 1024
 
 
-def merkle_leaves(text: Column) -> Column:
-    """The digests of a text's leaves, in one list for each paragraph."""
-    digest = lambda leaf: F.substring(F.lpad(F.lower(F.hex(F.xxhash64(leaf))), 16, "0"), 1, LEAF_DIGITS)
-    return F.transform(F.split(text, "\n", -1), lambda p: F.transform(F.regexp_extract_all(p, F.lit(_LEAF), F.lit(0)), digest))
+def _digest(children: Column) -> Column:
+    return F.substring(F.sha2(F.array_join(children, ",").cast("binary"), 256), 1, 32)
 
 
-def fingerprint(text: Column, leaves: Column) -> Column:
-    """The root, then each paragraph's leaf digests: ``root:leaves/leaves/...``."""
-    branches = F.transform(leaves, lambda p: F.array_join(p, ""))
-    return F.concat(F.substring(F.sha2(text.cast("binary"), 256), 1, 32), F.lit(":"), F.array_join(branches, "/"))
+def merkle_tree(text: Column) -> Column:
+    """The sections of a text: ``digest`` and ``paragraphs``, each with its ``digest`` and ``leaves``."""
+    leaves = lambda p: F.transform(F.regexp_extract_all(p, F.lit(_LEAF), F.lit(0)), lambda leaf: F.xxhash64(leaf))
+    pieces = F.transform(F.split(text, "\n\n", -1), lambda s: F.transform(F.split(s, "\n", -1), leaves))
+    paragraphs = F.transform(
+        pieces, lambda s: F.transform(s, lambda p: F.struct(_digest(p.cast("array<string>")).alias("digest"), p.alias("leaves")))
+    )
+    return F.transform(paragraphs, lambda s: F.struct(_digest(s["digest"]).alias("digest"), s.alias("paragraphs")))
+
+
+def fingerprint(tree: Column) -> Column:
+    """The root, then the beginning of every leaf's digest: ``root:leaves/leaves//leaves``.
+
+    One slash separates paragraphs and two separate sections.
+    """
+    short = lambda leaf: F.substring(F.lpad(F.lower(F.hex(leaf)), 16, "0"), 1, LEAF_DIGITS)
+    paragraph = lambda p: F.array_join(F.transform(p["leaves"], short), "")
+    section = lambda s: F.array_join(F.transform(s["paragraphs"], paragraph), "/")
+    return F.concat(_digest(tree["digest"]), F.lit(":"), F.array_join(F.transform(tree, section), "//"))
+
+
+def distinct_leaves(tree: Column) -> Column:
+    """The digests of all different leaves of a tree."""
+    return F.array_distinct(F.flatten(F.transform(tree, lambda s: F.flatten(s["paragraphs"]["leaves"]))))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Twice the common leaves over all leaves of two trees (distinct leaves), 0 to 1."""
-    a, b = F.array_distinct(F.flatten(a)), F.array_distinct(F.flatten(b))
+    """Twice the common leaves over all leaves of two trees, given their distinct leaves; 0 to 1."""
     both = F.size(a) + F.size(b)
     return F.when(both == 0, F.lit(1.0)).otherwise(2.0 * F.size(F.array_intersect(a, b)) / both)
 
 
+def _differing(a: Column, b: Column) -> Column:
+    """Places (from 0) at which two lists of nodes have different digests, or only one has a node."""
+    longest = F.greatest(F.coalesce(F.size(a), F.lit(0)), F.coalesce(F.size(b), F.lit(0)))
+    places = F.when(longest > 0, F.sequence(F.lit(0), longest - 1)).otherwise(F.expr("cast(array() as array<int>)"))
+    return F.filter(places, lambda k: ~F.get(a, k)["digest"].eqNullSafe(F.get(b, k)["digest"]))
+
+
 def changed_paragraphs(a: Column, b: Column) -> Column:
-    """Numbers (from 0) of the paragraphs whose branches differ between two trees."""
-    longest = F.greatest(F.size(a), F.size(b))
-    numbers = F.when(longest > 0, F.sequence(F.lit(0), longest - 1)).otherwise(F.expr("cast(array() as array<int>)"))
-    return F.filter(numbers, lambda k: ~F.get(a, k).eqNullSafe(F.get(b, k)))
+    """``section`` and ``paragraph`` (from 0) of the paragraphs that differ between two trees.
+
+    Only sections whose digests differ are looked into. Nodes are compared place by place.
+    """
+    inside = lambda tree, k: F.get(tree, k)["paragraphs"]
+    found = lambda k: F.transform(
+        _differing(inside(a, k), inside(b, k)), lambda j: F.struct(k.alias("section"), j.alias("paragraph"))
+    )
+    return F.flatten(F.transform(_differing(a, b), found))
 
 
 def _in_blocks(docs: DataFrame) -> DataFrame:
@@ -71,8 +103,8 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     The edit puts the beginning of the next document (by id; after the last comes the first) in the
     place of a text's last ``1/share``, which shows how far a fingerprint follows a change. Returns
     ``doc_id``, ``n_chars``, ``edited_text`` (null without ``with_text``), ``edited_sha256``,
-    ``fingerprint``, ``edited_fingerprint``, ``near_edited``, ``near_next`` and ``changed`` (numbers
-    of the paragraphs that the edit touched). Null text is empty. Of rows with one id, each follows
+    ``fingerprint``, ``edited_fingerprint``, ``near_edited``, ``near_next`` and ``changed`` (the
+    paragraphs that the edit touched). Null text is empty. Of rows with one id, each follows
     the other in order of text. Rows without an id have no next document; the end of their text is
     cut off and ``near_next`` is 0. Other columns are left out.
     """
@@ -89,16 +121,17 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     edited = F.concat(F.substring(F.col("text"), F.lit(1), size - part), F.coalesce(F.substring(F.col("next"), F.lit(1), part), F.lit("")))
     return (
         rows.select("doc", "text", "next", edited.alias("edited"))
-        .select("doc", "text", "edited", *(merkle_leaves(F.col(c)).alias(n) for c, n in (("text", "leaves"), ("edited", "edited_leaves"), ("next", "next_leaves"))))
+        .select("doc", "text", "edited", *(merkle_tree(F.col(c)).alias(n) for c, n in (("text", "tree"), ("edited", "edited_tree"), ("next", "next_tree"))))
+        .withColumns({"leaves": distinct_leaves(F.col("tree")), "edited_leaves": distinct_leaves(F.col("edited_tree")), "next_leaves": distinct_leaves(F.col("next_tree"))})
         .select(
             F.col("doc").alias("doc_id"),
             F.char_length("text").cast("long").alias("n_chars"),
             (F.col("edited") if with_text else F.lit(None).cast("string")).alias("edited_text"),
             F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-            fingerprint(F.col("text"), F.col("leaves")).alias("fingerprint"),
-            fingerprint(F.col("edited"), F.col("edited_leaves")).alias("edited_fingerprint"),
+            fingerprint(F.col("tree")).alias("fingerprint"),
+            fingerprint(F.col("edited_tree")).alias("edited_fingerprint"),
             likeness(F.col("leaves"), F.col("edited_leaves")).alias("near_edited"),
             F.coalesce(likeness(F.col("leaves"), F.col("next_leaves")), F.lit(0.0)).alias("near_next"),
-            changed_paragraphs(F.col("leaves"), F.col("edited_leaves")).alias("changed"),
+            changed_paragraphs(F.col("tree"), F.col("edited_tree")).alias("changed"),
         )
     )

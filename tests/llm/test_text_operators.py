@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rakeweave.llm.components import connected_components
 from rakeweave.llm.line_runs import LineRuns, drop_repeated_lines
-from rakeweave.llm.merkle import fingerprint_edits
+from rakeweave.llm.merkle import changed_paragraphs, distinct_leaves, fingerprint, fingerprint_edits, likeness, merkle_tree
 from rakeweave.llm.mixing import mix_to_targets, mixed_documents
 from rakeweave.llm.near_copies import _mostly_among, near_copies
 from rakeweave.llm.packing import pack_documents, plan_sequences
@@ -266,6 +266,29 @@ def test_fingerprints_follow_an_edit(docs, texts):
     assert got[405].near_edited > 0.6 > 0.2 > got[405].near_next
 
 
+def test_differing_branches_lead_to_the_edited_paragraph(spark):
+    # Made up for the test: three sections of plain words, with one word changed, added or nothing changed.
+    word = lambda i: f"w{i}" + "abs."[i % 4]
+    paragraph = lambda i: " ".join(word(i * 50 + k) for k in range(50))
+    text = "\n\n".join("\n".join(paragraph(3 * s + p) for p in range(3)) for s in range(3))
+    changed = text.replace(word(210), "other")  # the fifth paragraph: section 1, paragraph 1
+    longer = "first " + text
+    rows = spark.createDataFrame([(0, text, text), (1, text, changed), (2, text, longer), (3, "", ""), (4, "", "\n\na")], "id int, a string, b string")
+    trees = rows.select("id", merkle_tree(F.col("a")).alias("a"), merkle_tree(F.col("b")).alias("b"))
+    got = {r.id: r for r in trees.select(
+        "id", changed_paragraphs(F.col("a"), F.col("b")).alias("changed"), (fingerprint(F.col("a")) == fingerprint(F.col("b"))).alias("same"),
+        likeness(distinct_leaves(F.col("a")), distinct_leaves(F.col("b"))).alias("near"),
+        F.expr("filter(transform(a, (s, i) -> s.digest = b[i].digest), x -> x)").alias("equal_sections"),
+    ).where("id < 4").collect()}
+    places = {i: [tuple(c) for c in r.changed] for i, r in got.items()}
+    assert places == {0: [], 1: [(1, 1)], 2: [(0, 0)], 3: []}
+    assert [got[i].same for i in range(4)] == [True, False, False, True]
+    assert len(got[1].equal_sections) == 2
+    assert got[0].near == got[3].near == 1.0 > got[2].near > 0.97  # leaves line up again after the added word
+    added = trees.where("id = 4").select(changed_paragraphs(F.col("a"), F.col("b")).alias("c")).first().c
+    assert [tuple(c) for c in added] == [(1, 0)]
+
+
 def test_personal_data_spans():
     # Made up for the test: none of these addresses and numbers belongs to anyone.
     text = "é a.b@mail.example.com, x@y 1.2.3.4 300.1.1.1, 4111 1111 1111 1111 +1 (555) 010-9999 http://me:pw@host IBAN GB82WEST12345698765432."
