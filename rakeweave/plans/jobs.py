@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rakeweave.buckets import BucketTable
 from rakeweave.operators.current import current_cells
 from rakeweave.operators.dimensions import dimension_type_check as check_dimension_types
 from rakeweave.operators.dimensions import encode_dimension, make_dimension
@@ -25,9 +26,9 @@ from rakeweave.operators.rake import rake as _rake
 from rakeweave.operators.validate import assist_delivery_rules, split_by_rules
 from rakeweave.plans.census import PARTITION_KEYS, RAKE_ORDER, SEED_COLUMNS, Census
 from rakeweave.sources import archives as arc
-from rakeweave.sources.crosstabs import CROSSTAB_TABLES, cell_key, read_table
+from rakeweave.sources.crosstabs import CROSSTAB_TABLES, DECLARED_SCHEMAS, cell_key, read_table
 from rakeweave.sources.sinks import publish_partitioned
-from rakeweave.storage import list_children, remove_own, scratch_path, write_table
+from rakeweave.storage import list_children, scratch_path, write_table
 
 ALL_MARGINS = ["pop1", *RAKE_ORDER]
 
@@ -160,35 +161,15 @@ def partitioned_publish(spark: SparkSession, folder: str, out: str | None = None
 # --- deliveries ------------------------------------------------------------------------------
 
 
-def upsert_current(spark: SparkSession, updates: DataFrame, path: str, keys: list[str]) -> DataFrame:
-    """Merge ``updates`` into the current table stored at ``path``; returns the stored table.
+def upsert_current(table: BucketTable, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge ``updates`` into a table of current cells; returns the whole table as it is then.
 
-    The table is partitioned into hash buckets of the area code, and only the buckets that
-    the updates touch are rewritten (dynamic partition overwrite), so a small correction
-    does not rebuild the whole table. Within a bucket the newest extract of each key wins.
+    Only the buckets that the updates touch are read and written, so a small correction does not
+    rebuild the table. Within them the newest extract of each key wins.
     """
-    buckets = 64
-    with_bucket = updates.withColumn("_bucket", F.pmod(F.xxhash64("area_code"), F.lit(buckets)).cast("int"))
-    cols = updates.columns
-    if any(n.startswith("_bucket=") for n in list_children(spark, path)):
-        touched = with_bucket.select("_bucket").distinct()
-        held = spark.read.parquet(path).join(touched, "_bucket", "left_semi")
-        merged = current_cells(held.select(*cols, "_bucket").unionByName(with_bucket), keys)
-    else:
-        merged = current_cells(with_bucket, keys)
-    # The merged buckets are staged first: the table cannot be read and overwritten in one job.
-    staged = scratch_path(spark, "upsert")
-    merged.write.mode("overwrite").parquet(staged)
-    (
-        spark.read.parquet(staged)
-        .repartition("_bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(path)
-    )
-    remove_own(spark, staged)
-    return spark.read.parquet(path).select(*cols)
+    held = table.read(table.touched(updates))
+    table.replace(current_cells(held.unionByName(updates), keys))
+    return table.read()
 
 
 def merge_deliveries(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -196,7 +177,8 @@ def merge_deliveries(spark: SparkSession, folder: str, out: str | None = None) -
     out = _out(spark, out, "merge_deliveries")
     result = None
     for table in CROSSTAB_TABLES:
-        stored = upsert_current(spark, read_table(spark, folder, table), f"{out}/current/{table}", cell_key(table))
+        current = BucketTable(spark, f"{out}/current/{table}", DECLARED_SCHEMAS[table], "area_code")
+        stored = upsert_current(current, read_table(spark, folder, table), cell_key(table))
         if table == "age_sex_counts":
             result = stored
     return result

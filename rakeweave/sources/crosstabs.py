@@ -95,16 +95,13 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
-def check_files(table: DataFrame, declared: T.StructType, what: str) -> None:
-    """Raise when any of the table's Parquet files lacks a declared column.
+def check_files(spark: SparkSession, files: list[str], declared: T.StructType, what: str) -> None:
+    """Raise when any of the Parquet files lacks a declared column.
 
     Spark takes the schema from one file and would fill a column that another file lacks with nulls;
     a column of another type fails by itself when it is read. File footers are read on the executors,
-    with pyarrow, which must be able to open the store. One file needs no check beyond its schema.
+    with pyarrow, which must be able to open the store.
     """
-    files = table.inputFiles()
-    if len(files) < 2:
-        return
     names = declared.names
 
     def lacking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +113,6 @@ def check_files(table: DataFrame, declared: T.StructType, what: str) -> None:
                 problems += [f"missing column {name} in {uri}" for name in names if name not in have]
             yield pa.RecordBatch.from_arrays([pa.array(problems, pa.string())], ["problem"])
 
-    spark = table.sparkSession
     slots = min(len(files), spark.sparkContext.defaultParallelism)
     listed = spark.createDataFrame([(f,) for f in files], "file STRING").repartition(slots)
     problems = [row.problem for row in listed.mapInArrow(lacking, "problem STRING").limit(10).collect()]
@@ -132,7 +128,9 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     """
     stored = spark.read.parquet(path)
     check_schema(stored.schema, schema, path)
-    check_files(stored, schema, path)
+    files = stored.inputFiles()
+    if len(files) > 1:  # the schema of a single file has just been checked
+        check_files(spark, files, schema, path)
     return stored.select(*[f.name for f in schema.fields])
 
 

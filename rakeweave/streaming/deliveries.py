@@ -8,8 +8,8 @@ cell, or an overwrite of that batch's own folder), so a restarted stream neither
 double-applies rows. No watermark is used: a late, older extract is simply never newer than
 what is held, so it never replaces it and no row is dropped for lateness.
 
-Tables are partitioned into hash buckets of the area code; a batch rewrites only the buckets it
-touches, so the cost of a batch follows its size, not the table's.
+Tables are kept in hash buckets of the area code; a batch reads and writes only the buckets it
+touches, so the cost of a batch follows its size, not the table's. Each table changes in one step.
 """
 
 from __future__ import annotations
@@ -18,17 +18,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from rakeweave.buckets import BucketTable
 from rakeweave.operators.validate import assist_delivery_rules, split_by_rules
 from rakeweave.plans.jobs import upsert_current
-from rakeweave.sources.crosstabs import DECLARED_SCHEMAS, cell_key, read_declared
-from rakeweave.storage import list_children, remove_own, scratch_path
+from rakeweave.sources.crosstabs import DECLARED_SCHEMAS, cell_key, check_files, read_declared
+from rakeweave.storage import list_children, scratch_path
+
+FILE = "_file"
+AREA_TOTALS = T.StructType().add("area_code", "string").add("persons", "long").add("last_extract", "timestamp")
+COUNTED_TOTALS = T.StructType().add("area_code", "string").add("total", "long").add("n_cells", "long")
 
 
 def read_delivery_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A delivered table read as a stream of new files under its declared schema.
 
-    Files that are there when the stream is set up must hold every declared column.
+    Files that are there when the stream is set up must hold every declared column. The column
+    ``_file`` names the file of each row, so that later files can be checked when they arrive.
     """
     # The glob matches the table file itself or one folder per delivery (table_001.parquet, ...).
     path = f"{folder.rstrip('/')}/{table}*.parquet"
@@ -36,7 +43,21 @@ def read_delivery_stream(spark: SparkSession, folder: str, table: str, files_per
     reader = spark.readStream.schema(DECLARED_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(path).select("*", F.col("_metadata.file_path").alias(FILE))
+
+
+def checked_batch(batch: DataFrame, table: str) -> DataFrame:
+    """The batch without ``_file``; raises when one of its files lacks a declared column.
+
+    Without the check, Spark would fill such a column with nulls. A failed batch is not marked as done,
+    so the stream takes it up again once the file is mended.
+    """
+    if FILE not in batch.columns:
+        return batch
+    files = [row[0] for row in batch.select(FILE).distinct().collect()]
+    if files:
+        check_files(batch.sparkSession, files, DECLARED_SCHEMAS[table], table)
+    return batch.drop(FILE)
 
 
 def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -50,30 +71,12 @@ def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
     query.awaitTermination()
 
 
-def _refresh_buckets(spark: SparkSession, current: str, touched: DataFrame, path: str, summarise) -> None:
-    """Recompute a derived table for the touched buckets only."""
-    cur = spark.read.parquet(current).join(touched, "_bucket", "left_semi")
-    staged = scratch_path(spark, "derived")
-    summarise(cur).write.mode("overwrite").parquet(staged)
-    (
-        spark.read.parquet(staged).repartition("_bucket").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(path)
-    )
-    remove_own(spark, staged)
-
-
-def _area_totals(cur: DataFrame) -> DataFrame:
-    return cur.groupBy("_bucket", "area_code").agg(
-        F.sum("persons").alias("persons"), F.max("extracted_at").alias("last_extract")
-    )
-
-
-def _bucket_totals(cur: DataFrame) -> DataFrame:
-    return cur.groupBy("_bucket").agg(F.sum("persons").alias("total"), F.count(F.lit(1)).alias("n_cells"))
+def _area_totals(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("area_code").agg(F.sum("persons").alias("persons"), F.max("extracted_at").alias("last_extract"))
 
 
-def _touched(batch: DataFrame) -> DataFrame:
-    return batch.select(F.pmod(F.xxhash64("area_code"), F.lit(64)).cast("int").alias("_bucket")).distinct()
+def _counted_totals(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("area_code").agg(F.sum("persons").alias("total"), F.count(F.lit(1)).alias("n_cells"))
 
 
 class DeliveryStream:
@@ -84,17 +87,17 @@ class DeliveryStream:
         self.table = table
         self.keys = cell_key(table)
         self.out = out.rstrip("/")
-        self.current = f"{self.out}/current"
-        self.area_totals = f"{self.out}/area_totals" if area_totals else None
-        self.control_total = f"{self.out}/control_total" if control_total else None
+        kept = lambda name, schema: BucketTable(spark, f"{self.out}/{name}", schema, "area_code")
+        self.current = kept("current", DECLARED_SCHEMAS[table])
+        self.area_totals = kept("area_totals", AREA_TOTALS) if area_totals else None
+        self.control_total = kept("control_total", COUNTED_TOTALS) if control_total else None
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        upsert_current(self.spark, batch, self.current, self.keys)
-        touched = _touched(batch)
-        if self.area_totals:
-            _refresh_buckets(self.spark, self.current, touched, self.area_totals, _area_totals)
-        if self.control_total:
-            _refresh_buckets(self.spark, self.current, touched, self.control_total, _bucket_totals)
+        batch = checked_batch(batch, self.table)
+        upsert_current(self.current, batch, self.keys)
+        for derived, summarise in ((self.area_totals, _area_totals), (self.control_total, _counted_totals)):
+            if derived:
+                derived.replace(summarise(self.current.read(self.current.touched(batch))))
 
     def run(self, stream: DataFrame, checkpoint: str | None = None) -> None:
         run_to_end(stream, self.handle, checkpoint or f"{self.out}/_checkpoint")
@@ -104,22 +107,22 @@ def stream_merge_deliveries(spark: SparkSession, folder: str, out: str | None =
     """Current age-by-sex cells maintained from the delivery stream."""
     job = DeliveryStream(spark, "age_sex_counts", out or scratch_path(spark, "stream_merge"))
     job.run(read_delivery_stream(spark, folder, "age_sex_counts"))
-    return spark.read.parquet(job.current).select(*DECLARED_SCHEMAS["age_sex_counts"].fieldNames())
+    return job.current.read()
 
 
 def stream_area_totals(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Each area's current total persons and latest extract, maintained from the stream."""
     job = DeliveryStream(spark, "age_sex_counts", out or scratch_path(spark, "stream_area"), area_totals=True)
     job.run(read_delivery_stream(spark, folder, "age_sex_counts"))
-    return spark.read.parquet(job.area_totals).select("area_code", "persons", "last_extract")
+    return job.area_totals.read()
 
 
 def stream_control_total(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The control total and current cell count, maintained from the age-by-sex stream."""
     job = DeliveryStream(spark, "age_sex_counts", out or scratch_path(spark, "stream_total"), control_total=True)
     job.run(read_delivery_stream(spark, folder, "age_sex_counts"))
-    return spark.read.parquet(job.control_total).agg(
-        F.sum("total").cast("bigint").alias("total"), F.sum("n_cells").cast("bigint").alias("n_cells")
+    return job.control_total.read().agg(
+        F.sum("total").cast("long").alias("total"), F.sum("n_cells").cast("long").alias("n_cells")
     )
 
 
@@ -129,14 +132,14 @@ class QuarantineStream:
     def __init__(self, spark: SparkSession, out: str):
         self.spark = spark
         self.out = out.rstrip("/")
-        self.current = f"{self.out}/current"
+        self.current = BucketTable(spark, f"{self.out}/current", DECLARED_SCHEMAS["age_assist_sex_counts"], "area_code")
         self.quarantine = f"{self.out}/quarantine"
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        good, bad = split_by_rules(batch, assist_delivery_rules())
+        good, bad = split_by_rules(checked_batch(batch, "age_assist_sex_counts"), assist_delivery_rules())
         # One folder per batch, overwritten if the batch is replayed, so rows are never doubled.
         bad.write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
-        upsert_current(self.spark, good, self.current, cell_key("age_assist_sex_counts"))
+        upsert_current(self.current, good, cell_key("age_assist_sex_counts"))
 
     def run(self, stream: DataFrame, checkpoint: str | None = None) -> None:
         run_to_end(stream, self.handle, checkpoint or f"{self.out}/_checkpoint")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rakeweave.buckets import BucketTable
 from rakeweave.operators.current import current_cells
 from rakeweave.operators.validate import assist_delivery_rules, split_by_rules
 from rakeweave.sources.crosstabs import cell_key, read_table
@@ -32,11 +35,11 @@ def test_stream_merge_equals_batch_merge_with_restart(spark, data_root, tmp_path
     job.run(first, checkpoint=str(tmp_path / "ckpt-a"))
     job.run(read_delivery_stream(spark, landing, table, files_per_batch=1), checkpoint=str(tmp_path / "ckpt-b"))
     want = current_cells(raw, cell_key(table))
-    got = spark.read.parquet(job.current).select(*raw.columns)
+    got = job.current.read().select(*raw.columns)
     assert_same_rows(got.toPandas(), want.toPandas())
     totals = want.groupBy("area_code").agg(F.sum("persons").alias("persons"), F.max("extracted_at").alias("last_extract"))
-    assert_same_rows(spark.read.parquet(job.area_totals).select("area_code", "persons", "last_extract").toPandas(), totals.toPandas())
-    total = spark.read.parquet(job.control_total).agg(F.sum("total")).first()[0]
+    assert_same_rows(job.area_totals.read().select("area_code", "persons", "last_extract").toPandas(), totals.toPandas())
+    total = job.control_total.read().agg(F.sum("total")).first()[0]
     assert total == want.agg(F.sum("persons")).first()[0]
 
 
@@ -50,7 +53,7 @@ def test_replaying_the_same_files_changes_nothing(spark, data_root, tmp_path):
     job.run(read_delivery_stream(spark, landing, table, files_per_batch=1), checkpoint=str(tmp_path / "ckpt"))
     job.run(read_delivery_stream(spark, landing, table, files_per_batch=1), checkpoint=str(tmp_path / "ckpt"))
     want = current_cells(raw, cell_key(table))
-    assert_same_rows(spark.read.parquet(job.current).select(*raw.columns).toPandas(), want.toPandas())
+    assert_same_rows(job.current.read().select(*raw.columns).toPandas(), want.toPandas())
 
 
 def test_stream_quarantine_sets_bad_rows_aside(spark, data_root, tmp_path):
@@ -70,5 +73,39 @@ def test_stream_quarantine_sets_bad_rows_aside(spark, data_root, tmp_path):
     assert_same_rows(job.quarantined().toPandas(), want_bad.toPandas())
     assert sorted(r["reason"] for r in job.quarantined().collect()) == ["age", "area_code", "persons"]
     want_current = current_cells(good, cell_key(table))
-    got_current = spark.read.parquet(job.current).select(*raw.columns)
+    got_current = job.current.read().select(*raw.columns)
     assert_same_rows(got_current.toPandas(), want_current.toPandas())
+
+
+def test_a_later_file_without_a_column_fails_its_batch(spark, data_root, tmp_path):
+    table = "age_sex_counts"
+    raw = read_table(spark, f"{data_root}/sf0.001", table)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    raw.coalesce(1).write.parquet(f"{landing}/{table}_001.parquet")
+    job = DeliveryStream(spark, table, out)
+    stream = read_delivery_stream(spark, landing, table, files_per_batch=1)
+    job.run(stream)
+    raw.drop("persons").coalesce(1).write.parquet(f"{landing}/{table}_002.parquet")
+    with pytest.raises(StreamingQueryException, match="missing column persons"):
+        job.run(stream)
+    assert_same_rows(job.current.read().toPandas(), current_cells(raw, cell_key(table)).toPandas())
+
+
+def test_a_stopped_update_leaves_all_buckets_as_they_were(spark, tmp_path):
+    rows = lambda ids, n: spark.createDataFrame([(f"k{i}", n) for i in ids], "k string, n int")
+    table = BucketTable(spark, str(tmp_path / "t"), rows([0], 0).schema, "k", buckets=4)
+    assert table.read().count() == 0
+    table.replace(rows(range(40), 1))
+    fails = rows(range(40), 2).withColumn("n", F.when(F.col("k") == "k7", F.raise_error(F.lit("stop"))).otherwise(F.col("n")).cast("int"))
+    with pytest.raises(Exception, match="stop"):
+        table.replace(fails)
+    assert {r.n for r in table.read().collect()} == {1} and table.read().count() == 40
+    # Only the buckets of the new rows change, also for a second writer that expects another number of buckets.
+    again = BucketTable(spark, str(tmp_path / "t"), table.schema, "k", buckets=9)
+    touched = again.touched(rows([3], 3))
+    rest = again.read([b for b in range(4) if b not in touched]).count()
+    for n in (3, 4, 5, 6):
+        reader = again.read()
+        again.replace(rows([3], n))
+        assert reader.count() > 0  # the rows read before the update are still there
+        assert sorted(r.n for r in again.read().collect()) == [1] * rest + [n]
