@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rakeweave.operators.rake import rake
 from rakeweave.operators.margins import Margin
-from rakeweave.plans import detail
+from rakeweave.plans import detail, jobs
 from rakeweave.plans.census import Census, margin_keys
+from rakeweave.sources.crosstabs import CROSSTAB_TABLES, cell_key
 from rakeweave.storage import publish_version, read_published
 from tests.test_rake import numpy_rake
 
@@ -62,3 +64,25 @@ def test_people_follow_the_running_total(spark):
     names = ", ".join(f"{c} string" for c in detail.SEED_COLUMNS)
     people = detail.whole_persons(spark.createDataFrame(cells, f"{names}, persons double"))
     assert sorted((r.age04514, r.person_no) for r in people.collect()) == [("2", 1), ("4", 1), ("4", 2)]
+
+
+def test_republished_population_equals_two_separate_fits(spark, data_root, tmp_path):
+    delivered, folder, early = f"{data_root}/sf0.001", str(tmp_path / "all"), str(tmp_path / "early")
+    area = spark.read.parquet(f"{delivered}/age_sex_counts.parquet").agg(F.min("area_code")).first()[0]
+    for table in CROSSTAB_TABLES:
+        rows = spark.read.parquet(f"{delivered}/{table}.parquet")
+        # Made up for the test: a later delivery that doubles the counts of one area.
+        later = {"persons": F.col("persons") * 2, "extracted_at": F.lit("2027-01-01").cast("timestamp")}
+        rows = rows.unionByName(rows.where(F.col("area_code") == area).withColumns(later))
+        rows.write.parquet(f"{folder}/{table}.parquet")
+        order = F.row_number().over(Window.partitionBy(*cell_key(table)).orderBy("extracted_at"))
+        rows.withColumn("_n", order).where("_n = 1").drop("_n").write.parquet(f"{early}/{table}.parquet")
+    for place in (folder, early):
+        spark.read.parquet(f"{delivered}/national_citizen_indig.parquet").write.parquet(f"{place}/national_citizen_indig.parquet")
+    got = detail.republish_population(spark, folder).collect()
+    for name, where in (("first_persons", early), ("revised_persons", folder)):
+        fitted = jobs.synthesize_population(spark, where).groupBy("area_code", "indigenous").agg(F.sum("persons").alias("p")).collect()
+        want = {(r.area_code, r.indigenous): r.p for r in fitted}
+        assert {(r.area_code, r.indigenous): r[name] for r in got if r[name] is not None} == pytest.approx(want, abs=0.5)
+    first, revised = (sum(r[name] or 0 for r in got if r.area_code == area) for name in ("first_persons", "revised_persons"))
+    assert revised > 1.5 * first  # the correction shows
