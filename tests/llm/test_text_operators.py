@@ -21,6 +21,7 @@ from rakeweave.llm.near_copies import _mostly_among, near_copies
 from rakeweave.llm.packing import pack_documents, plan_sequences
 from rakeweave.llm.personal_data import find_personal_data, locate_personal_data
 from rakeweave.llm.quality import BoostedTrees, QualityRules, judge_quality, keep_good, learn_quality
+from rakeweave.llm.repeats import BUCKET_BYTES, bucket_count
 from rakeweave.llm.suffix_arrays import remove_repeated_bytes
 from rakeweave.llm.suffix_sort import suffix_array
 from rakeweave.llm.suffix_trees import remove_repeated_passages
@@ -90,6 +91,11 @@ def test_repeated_bytes(docs, texts):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, bytes(got[i].kept)) == (len(own), sum(gone[i]), runs, kept)
 
 
+def test_groups_of_contexts_grow_in_number_not_in_size(spark):
+    texts = spark.range(0, 200, 1, 4).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    assert bucket_count(texts) == 200 * (1 << 20) // BUCKET_BYTES > bucket_count(texts.limit(1))
+
+
 def test_suffix_array_equals_sorting():
     rng = random.Random(1)
     for _ in range(2000):
