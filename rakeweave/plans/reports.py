@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from rakeweave.functions.bands import AGE04514_BREAKS, cut_bands
 from rakeweave.functions.labels import flag_label
+from rakeweave.operators.blocks import CellBlocks
 from rakeweave.operators.current import changed_cells as _changed_cells
 from rakeweave.operators.current import delivery_history as _delivery_history
 from rakeweave.operators.margins import Margin
+from rakeweave.operators.rake import RakeResult
 from rakeweave.operators.rake import rake as _rake
 from rakeweave.operators.rake import rake_step
 from rakeweave.operators.seed import natural_full_join as _natural_full_join
@@ -24,7 +26,6 @@ from rakeweave.plans.census import (
     AREA,
     PARTITION_KEYS,
     RAKE_ORDER,
-    SEED_COLUMNS,
     SEX,
     Census,
     margin_keys,
@@ -287,21 +288,23 @@ def adjustment_factors(spark: SparkSession, folder: str) -> DataFrame:
 
 def rake_step_assist(spark: SparkSession, folder: str) -> DataFrame:
     """The seed after one raking step to margin pop2, unrounded."""
+    return _first_step(spark, folder).cells()
+
+
+def _first_step(spark: SparkSession, folder: str) -> CellBlocks:
     census = Census(spark, folder)
-    return rake_step(census.seed(), Margin("pop2", census.margin("pop2"), margin_keys("pop2")))
+    return rake_step(census.seed_blocks(), Margin("pop2", census.margin("pop2"), margin_keys("pop2")))
 
 
 def margin_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Weights after the pop2 step summed by pop3's keys: what the second step compares."""
-    stepped = rake_step_assist(spark, folder)
-    return stepped.groupBy(AREA, SEX, "age5yr", "indigenous").agg(
-        F.sum("persons").alias("current"), F.count(F.lit(1)).alias("n_cells")
-    )
+    keys = [AREA, SEX, "age5yr", "indigenous"]
+    return _first_step(spark, folder).sums(*keys).select(*keys, F.col("persons").alias("current"), "n_cells")
 
 
 def _census_rake(spark: SparkSession, folder: str, **kwargs):
     census = Census(spark, folder)
-    return _rake(census.seed(), census.rake_margins(), partition_keys=PARTITION_KEYS, **kwargs)
+    return _rake(census.seed_blocks(), census.rake_margins(), partition_keys=PARTITION_KEYS, **kwargs)
 
 
 def rake_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,7 +319,12 @@ def rake(spark: SparkSession, folder: str) -> DataFrame:
 
 def rake_unrounded(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly two sweeps of textbook raking: no rounding, no stop test."""
-    return _census_rake(spark, folder, max_sweeps=2, tol=None, round_to=None).fitted
+    return unrounded_fit(spark, folder).fitted
+
+
+def unrounded_fit(spark: SparkSession, folder: str) -> RakeResult:
+    """The result of ``rake_unrounded``, also as blocks."""
+    return _census_rake(spark, folder, max_sweeps=2, tol=None, round_to=None)
 
 
 def rake_converged(spark: SparkSession, folder: str, tol: float = 1e-6) -> DataFrame:
@@ -326,13 +334,9 @@ def rake_converged(spark: SparkSession, folder: str, tol: float = 1e-6) -> DataF
 
 def sweep_change(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and largest absolute change of cells paired between the seed and one sweep."""
-    census = Census(spark, folder)
-    before = census.seed().withColumnRenamed("persons", "_before")
-    after = rake_sweep(spark, folder).withColumnRenamed("persons", "_after")
-    paired = before.join(after, SEED_COLUMNS, "inner")
-    change = F.abs(F.col("_after") - F.col("_before"))
-    return paired.agg(
-        F.count(F.lit(1)).alias("n_paired"), F.avg(change).alias("mean_abs_change"), F.max(change).alias("max_abs_change")
+    swept = _census_rake(spark, folder, max_sweeps=1, tol=None).blocks
+    return swept.change().select(
+        F.coalesce("n", F.lit(0)).alias("n_paired"), F.col("mean").alias("mean_abs_change"), F.col("largest").alias("max_abs_change")
     )
 
 
@@ -348,12 +352,12 @@ def minimum_slice(spark: SparkSession, folder: str) -> DataFrame:
 def rake_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     """Margin targets no seed cell matches, and seed cell groups no margin row matches."""
     census = Census(spark, folder)
-    seed = census.seed()
+    seed = census.seed_blocks()
     parts = []
     for name in RAKE_ORDER:
         keys = margin_keys(name)
         margin = census.margin(name)
-        groups = seed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        groups = seed.sums(*keys).select(*keys, F.col("n_cells").alias("n"))
         targets = margin.join(groups, keys, "left_anti").select(
             F.lit(name).alias("margin"), F.lit("target").alias("kind"), group_label(keys).alias("grp"),
             F.lit(0).cast("bigint").alias("n"), F.col("freq"),
@@ -369,14 +373,23 @@ def rake_unmatched(spark: SparkSession, folder: str) -> DataFrame:
 # --- reports on the fitted table -----------------------------------------------------------
 
 
-def fit_report(spark: SparkSession, folder: str, fitted: DataFrame | None = None) -> DataFrame:
+def fitted_sums(spark: SparkSession, folder: str, fitted: DataFrame | CellBlocks | None, keys: list[str]) -> DataFrame:
+    """Persons and cells of weight 0 for each group of a fitted table, given as rows or blocks, or else fitted now."""
+    if fitted is None:
+        fitted = _census_rake(spark, folder).blocks
+    if isinstance(fitted, CellBlocks):
+        return fitted.sums(*keys)
+    return fitted.groupBy(*keys).agg(F.sum("persons").alias("persons"), F.count_if(F.col("persons") == 0).alias("zero_cells"))
+
+
+def fit_report(spark: SparkSession, folder: str, fitted: DataFrame | CellBlocks | None = None) -> DataFrame:
     """Fitted total beside target for every group of every margin."""
     census = Census(spark, folder)
-    fitted = fitted if fitted is not None else rake(spark, folder)
+    fitted = fitted if fitted is not None else _census_rake(spark, folder).blocks
     parts = []
     for name in RAKE_ORDER:
         keys = margin_keys(name)
-        sums = fitted.groupBy(*keys).agg(F.sum("persons").alias("_fitted"))
+        sums = fitted_sums(spark, folder, fitted, keys).select(*keys, F.col("persons").alias("_fitted"))
         joined = census.margin(name).join(sums, keys, "left")
         parts.append(joined.select(
             F.lit(name).alias("margin"), group_label(keys).alias("grp"), F.col("freq").alias("target"),
@@ -387,10 +400,7 @@ def fit_report(spark: SparkSession, folder: str, fitted: DataFrame | None = None
 
 def fitted_area_totals(spark: SparkSession, folder: str, fitted: DataFrame | None = None) -> DataFrame:
     """Fitted persons and zero cells per area and sex, beside the published age-by-sex count."""
-    fitted = fitted if fitted is not None else rake(spark, folder)
-    sums = fitted.groupBy(AREA, SEX).agg(
-        F.sum("persons").alias("fitted"), F.count_if(F.col("persons") == 0).alias("zero_cells")
-    )
+    sums = fitted_sums(spark, folder, fitted, [AREA, SEX]).withColumnRenamed("persons", "fitted")
     published = Census(spark, folder).current("age_sex_counts").groupBy(AREA, SEX).agg(
         F.sum("persons").alias("published")
     )
@@ -399,14 +409,14 @@ def fitted_area_totals(spark: SparkSession, folder: str, fitted: DataFrame | Non
 
 def fitted_religion_citizen(spark: SparkSession, folder: str, fitted: DataFrame | None = None) -> DataFrame:
     """Persons by area, religion and citizenship: a table no delivery publishes."""
-    fitted = fitted if fitted is not None else rake(spark, folder)
-    return fitted.groupBy(AREA, "religion", "aust_citizen").agg(F.sum("persons").alias("persons"))
+    keys = [AREA, "religion", "aust_citizen"]
+    return fitted_sums(spark, folder, fitted, keys).select(*keys, "persons")
 
 
 def fitted_state_profile(spark: SparkSession, folder: str, fitted: DataFrame | None = None) -> DataFrame:
     """Fitted persons by state, sex and five-year band, with the Indigenous part."""
-    fitted = fitted if fitted is not None else rake(spark, folder)
-    return fitted.groupBy(F.substring(AREA, 1, 1).alias("state"), SEX, "age5yr").agg(
+    sums = fitted_sums(spark, folder, fitted, [AREA, SEX, "age5yr", "indigenous"])
+    return sums.groupBy(F.substring(AREA, 1, 1).alias("state"), SEX, "age5yr").agg(
         F.sum("persons").alias("persons"),
         F.sum(F.when(F.col("indigenous") == "TRUE", F.col("persons")).otherwise(F.lit(0.0))).alias("indigenous_persons"),
     )
