@@ -181,3 +181,14 @@ def test_archive_staging(spark):
     ]
     conflicts = {(r["archive_id"], r["reason"]) for r in arc.manifest_conflicts(manifest, files_df).collect()}
     assert conflicts == {(4, "case")}
+
+
+def test_chained_full_join_expands_without_sorting_the_product(spark):
+    base = spark.createDataFrame([("k", 1), ("k", 1), ("only", 2), (None, 3)], "k string, a int")
+    first = spark.createDataFrame([("k", 10), ("k", None), ("else", 12)], "k string, b int")
+    second = spark.createDataFrame([("k", "x"), ("k", "y")], "k string, c string")
+    out = chained_full_join(base, [first, second], ["k"])
+    pairs = [("k", 1, b, c) for b in (10, None) for c in "xy"]
+    want = [*pairs, *pairs, ("only", 2, None, None), (None, 3, None, None), (None, None, 12, None)]
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted(want, key=repr)
+    assert "Generate explode" in out._jdf.queryExecution().toString()
