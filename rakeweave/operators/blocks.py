@@ -3,11 +3,14 @@
 A seed holds every combination of a few short lists within each area and sex. Written out, the
 combinations are thousands of times larger than the lists. ``CellBlocks`` keeps the lists: one row for
 each value of a *block* column (the area), with a *part* for each value of the other shared keys (the
-sex), and in it one list of labels for each table that the seed was made from. The weights of a part
-are an array with one axis for each list, so the total of a margin's group is a sum over axes.
+sex), and in it one list of labels for each table that the seed was made from.
 
-A block is bounded by the labels of its margins, not by the number of areas. Weights are stored
-packed. Rows of cells are made only where a caller asks for cells.
+The weights of a part are a product of factors, one table for each margin, until they are first rounded.
+The total of a margin's group is then a sum over small tables, so it does not touch the cells. Rounding
+leaves most cells of a detailed table at 0, where they stay; after it, only the others are listed.
+
+A block is bounded by the labels of its margins, not by the number of areas. Rows of cells are made only
+where a caller asks for cells.
 """
 
 from __future__ import annotations
@@ -15,18 +18,28 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from rakeweave.operators.margins import Margin
+from rakeweave.operators.seed import list_product
 from rakeweave.sizing import partitions_for_rows
 
-CELLS_PER_BATCH = 1 << 16
-STATE = "_weights binary, _cells long, _change double, _largest double"
+CELLS_PER_TASK = 4_000_000
+STATE = {
+    "_groups": "array<array<int>>",  # for each margin, the group of every combination of its labels, -1 for none
+    "_targets": "array<array<double>>",  # for each margin, the target of every group
+    "_factors": "array<array<double>>",  # for each margin, the factor of every group, if weights are not rounded
+    "_at": "array<bigint>",  # the cells above 0, if weights are rounded
+    "_units": "array<bigint>",  # their weights in units of the last decimal
+    "_cells": "bigint",
+    "_change": "double",
+    "_largest": "double",
+}
 
 
 @dataclass(frozen=True)
@@ -39,6 +52,10 @@ class Layout:
     order: tuple[str, ...]  # label columns as callers see them
     value: str = "persons"
 
+    def axes(self, keys: Sequence[str]) -> tuple[int, ...]:
+        """The lists that hold some of ``keys``."""
+        return tuple(i for i, columns in enumerate(self.lists) if any(k in columns for k in keys))
+
 
 @dataclass(frozen=True)
 class Step:
@@ -54,131 +71,216 @@ class Step:
         return f"_m{self.number}"
 
 
+def _tuples(columns: Sequence[pa.Array], n: int) -> list[tuple]:
+    return list(zip(*(x.to_pylist() for x in columns))) if columns else [()] * n
+
+
 class _Part:
-    """One product of lists."""
+    """One product of lists. Its cells are numbered with the last list running fastest."""
 
-    def __init__(self, layout: Layout, block: str, part: dict):
-        self.same = {layout.block: block} | {c: part[c] for c in layout.shared}
-        # A list that is missing has one entry without labels.
-        self.lists = [[tuple(x[c] for c in columns) for x in part[f"_l{i}"] or [dict.fromkeys(columns)]] for i, columns in enumerate(layout.lists)]
+    def __init__(self, layout: Layout, block: str, parts: pa.StructArray, number: int):
+        self.same = {layout.block: block} | {c: parts.field(c)[number].as_py() for c in layout.shared}
         self.columns = layout.lists
+        self.lists = []
+        for i, columns in enumerate(layout.lists):
+            found = parts.field(f"_l{i}")[number].values
+            # A list that is missing has one entry without labels.
+            self.lists.append(found if found is not None and len(found) else pa.array([dict.fromkeys(columns)], pa.struct([(c, pa.string()) for c in columns])))
         self.shape = tuple(len(x) for x in self.lists)
+        self.size = int(np.prod(self.shape))
+
+    def among(self, axes: Sequence[int]) -> tuple[int, ...]:
+        """The shape of values for the combinations of some lists, such that they meet all cells."""
+        return tuple(n if i in axes else 1 for i, n in enumerate(self.shape))
+
+    def labels(self, keys: Sequence[str], axes: Sequence[int], at: np.ndarray) -> list[pa.Array]:
+        """The values of each of ``keys`` for the combinations ``at`` of the lists that hold them."""
+        places = np.unravel_index(at, self.among(axes))
+        out = []
+        for k in keys:
+            axis = next((a for a in axes if k in self.columns[a]), None)
+            out.append(pa.repeat(pa.scalar(self.same[k], pa.string()), len(at)) if axis is None else self.lists[axis].field(k).take(pa.array(places[axis])))
+        return out
 
-    def axes(self, keys: Sequence[str]) -> list[int]:
-        return [i for i, columns in enumerate(self.columns) if any(k in columns for k in keys)]
 
-    def labels(self, keys: Sequence[str]) -> list[tuple]:
-        """The values of ``keys`` for every combination of the lists that hold them."""
-        axes = self.axes(keys)
-        if len(axes) == 1 and all(k in self.columns[axes[0]] for k in keys):
-            at = [self.columns[axes[0]].index(k) for k in keys]
-            return [tuple(x[i] for i in at) for x in self.lists[axes[0]]]
-        place = {c: (n, self.columns[a].index(c)) for n, a in enumerate(axes) for c in self.columns[a]}
-        same = (tuple(self.same.get(k) for k in keys),)
-        source = [place.get(k, (len(axes), i)) for i, k in enumerate(keys)]
-        return [tuple(x[n][i] for n, i in source) for x in product(*(self.lists[a] for a in axes), same)]
+class _Factored:
+    """Weights that are a product of one table of factors for each margin."""
 
-    def spread(self, values: np.ndarray, keys: Sequence[str]) -> np.ndarray:
-        """Values of the combinations of ``keys``, shaped to meet all cells."""
-        axes = self.axes(keys)
-        return values.reshape([n if i in axes else 1 for i, n in enumerate(self.shape)])
+    def __init__(self, parts: Sequence[_Part], steps: int):
+        self.parts = parts
+        self.tables = [[np.ones((1,) * len(part.shape)) for _ in range(steps)] for part in parts]
 
-    def sums(self, values: np.ndarray, keys: Sequence[str]) -> np.ndarray:
-        axes = self.axes(keys)
-        return values.sum(axis=tuple(i for i in range(len(self.shape)) if i not in axes)).ravel()
+    def sums(self, number: int, axes: Sequence[int], some: bool = False) -> np.ndarray:
+        """Totals of part ``number`` for each combination of some lists; with ``some``, how many cells are above 0.
+
+        The other lists are summed out one by one, each over the tables that depend on it.
+        """
+        part, tables = self.parts[number], self.tables[number]
+        if some:
+            tables = [(x != 0).astype(float) for x in tables]
+        for axis, n in enumerate(part.shape):
+            if axis not in axes and n > 1:
+                mine = [x for x in tables if x.shape[axis] > 1]
+                total = reduce(np.multiply, mine).sum(axis, keepdims=True) if mine else np.full((1,) * len(part.shape), float(n))
+                tables = [total, *(x for x in tables if x.shape[axis] == 1)]
+        return np.broadcast_to(reduce(np.multiply, tables, np.ones((1,) * len(part.shape))), part.among(axes)).ravel()
+
+    def scale(self, number: int, step: int, axes: Sequence[int], factors: np.ndarray) -> None:
+        tables = self.tables[number]
+        tables[step] = tables[step] * factors.reshape(self.parts[number].among(axes))
+
+    def values(self) -> np.ndarray:
+        """The weights of all cells."""
+        return np.concatenate([np.broadcast_to(reduce(np.multiply, tables, np.ones(())), part.shape).ravel() for part, tables in zip(self.parts, self.tables)])
+
+
+class _Listed:
+    """Weights of the cells numbered ``at``; all others weigh 0."""
+
+    def __init__(self, parts: Sequence[_Part], at: np.ndarray, weights: np.ndarray):
+        self.parts = parts
+        starts = np.cumsum([0, *(part.size for part in parts)])
+        cuts = np.searchsorted(at, starts[1:-1])
+        self.weights = np.split(weights, cuts)
+        self.places = [np.unravel_index(x - first, part.shape) for x, first, part in zip(np.split(at, cuts), starts, parts)]
+        self.found: dict[tuple, np.ndarray] = {}
+
+    def _combinations(self, number: int, axes: Sequence[int]) -> np.ndarray:
+        if (number, axes) not in self.found:
+            out = np.zeros(len(self.weights[number]), np.int64)
+            for axis in axes:
+                out = out * self.parts[number].shape[axis] + self.places[number][axis]
+            self.found[number, axes] = out
+        return self.found[number, axes]
+
+    def sums(self, number: int, axes: Sequence[int], some: bool = False) -> np.ndarray:
+        weights = self.weights[number]
+        return np.bincount(self._combinations(number, axes), (weights != 0).astype(float) if some else weights, int(np.prod(self.parts[number].among(axes))))
+
+    def scale(self, number: int, step: int, axes: Sequence[int], factors: np.ndarray) -> None:
+        self.weights[number] = self.weights[number] * factors[self._combinations(number, axes)]
+
+    def values(self) -> np.ndarray:
+        """The weights of the listed cells."""
+        return np.concatenate(self.weights)
 
 
 class _Block:
     """The parts of one row, the groups that its cells are in, and the fitting of one sweep."""
 
-    def __init__(self, row: dict, layout: Layout, steps: Sequence[Step]):
-        self.row = row
-        self.parts = [_Part(layout, row[layout.block], part) for part in row["_parts"]]
-        self.steps = steps
-        self.keys: list[list[str]] = []
-        self.targets, self.groups = [], []
-        for step in steps:
-            keys = [k for k in step.keys if k != layout.block]
-            rows = step.rows if step.rows is not None else [tuple(x[k] for k in (*keys, "_t")) for x in row[step.column] or []]
-            number = {x[:-1]: i for i, x in enumerate(rows)}
-            self.keys.append(keys)
-            self.targets.append(np.array([x[-1] for x in rows], float))
-            self.groups.append([np.array([number.get(x, -1) for x in part.labels(keys)], np.int64) for part in self.parts])
-
-    def alive(self) -> list[np.ndarray]:
-        """Which cells every margin has a target for."""
-        out = [np.ones(part.shape, bool) for part in self.parts]
-        for keys, groups in zip(self.keys, self.groups):
-            for part, cells, group in zip(self.parts, out, groups):
-                cells &= part.spread(group >= 0, keys)
+    def __init__(self, row: pa.RecordBatch, layout: Layout, steps: Sequence[Step]):
+        self.row, self.layout, self.steps = row, layout, steps
+        parts, name = row.column("_parts").flatten(), row.column(layout.block)[0].as_py()
+        self.parts = [_Part(layout, name, parts, i) for i in range(len(parts))]
+        self.axes = [layout.axes(step.keys) for step in steps]
+        self.groups: list[list[np.ndarray]] = []
+        self.targets: list[np.ndarray] = []
+        if steps and (stored := self.held("_groups")) is not None:
+            for axes, groups in zip(self.axes, stored):
+                sizes = [int(np.prod(part.among(axes))) for part in self.parts]
+                self.groups.append(np.split(groups, np.cumsum(sizes)[:-1]))
+            self.targets = self.held("_targets")
+
+    def held(self, column: str) -> np.ndarray | list[np.ndarray] | None:
+        """The array, or the arrays, that the row has in ``column``."""
+        values = self.row.column(column)[0].values
+        if values is None:
+            return None
+        return [x.values.to_numpy() for x in values] if pa.types.is_list(values.type) else values.to_numpy()
+
+    def changed(self, new: dict) -> pa.RecordBatch:
+        """The row with new values in some columns of its state, without the rows of the margins."""
+        names = [c for c in self.row.schema.names if c not in {step.column for step in self.steps}]
+        columns = [pa.array([new[c]], self.row.schema.field(c).type) if c in new else self.row.column(c) for c in names]
+        return pa.RecordBatch.from_arrays(columns, names)
+
+    def numbered(self) -> pa.RecordBatch:
+        """The row with the group of each combination of labels in place of the margins' rows."""
+        groups, targets = [], []
+        for step, axes in zip(self.steps, self.axes):
+            keys = [k for k in step.keys if k != self.layout.block]
+            if step.rows is None:
+                rows = self.row.column(step.column)[0].values
+                found = [] if rows is None else _tuples([rows.field(k) for k in keys], len(rows))
+                targets.append(np.zeros(0) if rows is None else rows.field("_t").to_numpy())
+            else:
+                found = [x[:-1] for x in step.rows]
+                targets.append(np.array([x[-1] for x in step.rows], float))
+            number = {x: i for i, x in enumerate(found)}
+            mine = []
+            for part in self.parts:
+                n = int(np.prod(part.among(axes)))
+                mine += [number.get(x, -1) for x in _tuples(part.labels(keys, axes, np.arange(n)), n)]
+            groups.append(np.array(mine, np.int32))
+        return self.changed({"_groups": groups, "_targets": targets})
+
+    def alive(self) -> _Factored:
+        """1 for the cells that every margin has a target for, 0 for the others."""
+        out = _Factored(self.parts, len(self.steps))
+        for step, (axes, groups) in enumerate(zip(self.axes, self.groups)):
+            for i, group in enumerate(groups):
+                out.scale(i, step, axes, (group >= 0).astype(float))
         return out
 
-    def totals(self, number: int, weights: list[np.ndarray]) -> np.ndarray:
-        keys, out = self.keys[number], np.zeros(len(self.targets[number]))
-        for part, cells, group in zip(self.parts, weights, self.groups[number]):
+    def totals(self, step: int, weights: _Factored | _Listed) -> np.ndarray:
+        out = np.zeros(len(self.targets[step]))
+        for i, group in enumerate(self.groups[step]):
             known = group >= 0
-            out += np.bincount(group[known], part.sums(cells, keys)[known], len(out))
+            out += np.bincount(group[known], weights.sums(i, self.axes[step])[known], len(out))
         return out
 
-    def scale(self, number: int, weights: list[np.ndarray], factors: np.ndarray) -> None:
+    def scale(self, step: int, weights: _Factored | _Listed, factors: np.ndarray) -> None:
         """Multiplies the cells of each group; cells without a group become 0 and stay so."""
         padded = np.append(factors, 0.0)
-        for part, cells, group in zip(self.parts, weights, self.groups[number]):
-            cells *= part.spread(padded[group], self.keys[number])
+        for i, group in enumerate(self.groups[step]):
+            weights.scale(i, step, self.axes[step], padded[group])
 
-    def fit(self, weights: list[np.ndarray], given: dict[int, np.ndarray], until: int) -> list[np.ndarray]:
+    def fit(self, weights: _Factored | _Listed, given: dict[int, np.ndarray], until: int) -> list[np.ndarray]:
         """Fits ``weights`` to the first ``until`` margins; returns the factors."""
         factors = []
-        for number in range(until):
-            if number in given:
-                factors.append(given[number])
+        for step in range(until):
+            if step in given:
+                factors.append(given[step])
             else:
-                total = self.totals(number, weights)
-                factors.append(np.divide(self.targets[number], total, out=np.zeros(len(total)), where=total != 0))
-            self.scale(number, weights, factors[-1])
+                total = self.totals(step, weights)
+                factors.append(np.divide(self.targets[step], total, out=np.zeros(len(total)), where=total != 0))
+            self.scale(step, weights, factors[-1])
         return factors
 
-    def unpacked(self, decimals: int | None) -> list[np.ndarray]:
-        """The stored weights: 1 before the first sweep, then rounded numbers or factors for each margin."""
-        if self.row["_weights"] is None:
-            return [np.ones(part.shape) for part in self.parts]
-        if decimals is None:
-            out, at = [np.ones(part.shape) for part in self.parts], 0
-            factors = np.frombuffer(self.row["_weights"])
-            for number, targets in enumerate(self.targets):
-                self.scale(number, out, factors[at : at + len(targets)])
-                at += len(targets)
-            return out
-        sizes = [int(np.prod(part.shape)) for part in self.parts]
-        raw = np.frombuffer(pa.decompress(self.row["_weights"], 8 * sum(sizes), "zstd", asbytes=True), np.uint8)
-        flat = np.ascontiguousarray(raw.reshape(8, -1).T).view(np.int64).ravel() / 10.0**decimals
-        return [x.reshape(part.shape) for x, part in zip(np.split(flat, np.cumsum(sizes)[:-1]), self.parts)]
-
-    def swept(self, given: dict[int, np.ndarray], decimals: int | None) -> dict:
+    def weights(self, decimals: int | None) -> _Factored | _Listed:
+        """The weights as stored; 1 before the first sweep."""
+        if self.steps and (at := self.held("_at")) is not None:
+            return _Listed(self.parts, at, self.held("_units") / 10.0**decimals)
+        out = _Factored(self.parts, len(self.steps))
+        for step, factors in enumerate((self.held("_factors") if self.steps else None) or []):
+            self.scale(step, out, factors)
+        return out
+
+    def swept(self, given: dict[int, np.ndarray], decimals: int | None) -> pa.RecordBatch:
         """The row after one sweep."""
-        before = self.unpacked(decimals)
-        weights = [x.copy() for x in before]
-        factors = np.concatenate(self.fit(weights, given, len(self.steps)))
+        weights = self.weights(decimals)
+        before = weights.values()
+        factors = self.fit(weights, given, len(self.steps))
+        after, new = weights.values(), {}
         if decimals is None:
-            held = factors if self.row["_weights"] is None else factors * np.frombuffer(self.row["_weights"])
-            packed = held.tobytes()
+            new["_factors"] = [x * y for x, y in zip(factors, self.held("_factors") or np.ones(len(factors)))]
         else:
-            whole = [np.floor(x * 10.0**decimals + 0.5).astype(np.int64) for x in weights]
-            weights = [x / 10.0**decimals for x in whole]
-            flat = np.concatenate([x.ravel() for x in whole])
-            packed = pa.compress(np.ascontiguousarray(flat.view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
-        moved = [np.abs(x - y)[cells] for x, y, cells in zip(weights, before, self.alive())]
-        return {
-            "_weights": packed, "_cells": sum(len(x) for x in moved), "_change": float(sum(x.sum() for x in moved)),
-            "_largest": float(max((x.max() for x in moved if len(x)), default=0.0)),
-        }
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], layout: Layout, steps: Sequence[Step]) -> Iterator[tuple[pa.RecordBatch, _Block]]:
+            units = np.floor(after * 10.0**decimals + 0.5)
+            after, kept = units / 10.0**decimals, np.flatnonzero(units)
+            at = self.held("_at")
+            new |= {"_at": kept if at is None else at[kept], "_units": units[kept].astype(np.int64)}
+        moved = np.abs(after - before)
+        if isinstance(weights, _Factored):  # a listed cell is never one that was dropped
+            alive = self.alive().values()
+            moved *= alive
+            new["_cells"] = int(alive.sum())
+        return self.changed(new | {"_change": float(moved.sum()), "_largest": float(moved.max(initial=0.0))})
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], layout: Layout, steps: Sequence[Step]) -> Iterator[_Block]:
     for batch in batches:
         for i in range(batch.num_rows):
-            row = batch.slice(i, 1)
-            yield row, _Block(row.to_pylist()[0], layout, steps)
+            yield _Block(batch.slice(i, 1), layout, steps)
 
 
 @dataclass(frozen=True)
@@ -199,9 +301,10 @@ class CellBlocks:
         return self.table.select(F.explode("_parts").alias("_part")).agg(F.sum(reduce(Column.__mul__, sizes))).first()[0] or 0
 
     def with_margins(self, margins: Sequence[Margin]) -> CellBlocks:
-        """The blocks with the targets of their own groups. Margins without the block column are
-        collected and go to every task, so they must be small, as national tables are."""
-        block, table, steps = self.layout.block, self.table, []
+        """The blocks with the targets of their own groups, dealt out evenly. Margins without the block
+        column are collected and go to every task, so they must be small, as national tables are."""
+        block, steps = self.layout.block, []
+        table = self.dealt().table
         for number, m in enumerate(margins):
             rows = m.df.select(*m.keys, F.col(m.value).cast("double").alias("_t")).dropna(subset=m.keys)
             step = Step(number, m.name, tuple(m.keys))
@@ -211,8 +314,15 @@ class CellBlocks:
             else:
                 step = replace(step, rows=tuple(tuple(r) for r in rows.collect()))
             steps.append(step)
-        nothing = [F.lit(None).cast(t).alias(c) for c, t in (x.split() for x in STATE.split(", "))]
-        return replace(self, table=table.select("*", *nothing), steps=tuple(steps))
+        table = table.select("*", *[F.lit(None).cast(kind).alias(c) for c, kind in STATE.items()])
+        layout = self.layout
+
+        def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for found in _blocks(batches, layout, steps):
+                yield found.numbered()
+
+        kept = table.drop(*[step.column for step in steps]).schema
+        return replace(self, table=table.mapInArrow(numbered, kept), steps=tuple(steps))
 
     def sweep(self, decimals: int | None) -> CellBlocks:
         """The blocks after one sweep. Totals of margins without the block column are added up over all
@@ -225,8 +335,8 @@ class CellBlocks:
 
             def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 total = np.zeros(len(steps[until].rows))
-                for _, block in _blocks(batches, layout, steps):
-                    weights = block.unpacked(decimals)
+                for block in _blocks(batches, layout, steps):
+                    weights = block.weights(decimals)
                     block.fit(weights, known, until)
                     total += block.totals(until, weights)
                 yield pa.RecordBatch.from_arrays([np.arange(len(total)), total], ["g", "s"])
@@ -236,19 +346,15 @@ class CellBlocks:
             targets = np.array([x[-1] for x in step.rows], float)
             given[until] = np.divide(targets, total, out=np.zeros(len(total)), where=total != 0)
 
-        state = [x.split()[0] for x in STATE.split(", ")]
-
         def swept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row, block in _blocks(batches, layout, steps):
-                new = block.swept(given, decimals)
-                columns = [pa.array([new[c]], row.schema.field(c).type) if c in state else row.column(c) for c in row.schema.names]
-                yield pa.RecordBatch.from_arrays(columns, row.schema.names)
+            for block in _blocks(batches, layout, steps):
+                yield block.swept(given, decimals)
 
         return replace(self, table=self.table.mapInArrow(swept, self.table.schema), decimals=decimals, fitted=True)
 
     def dealt(self) -> CellBlocks:
-        """The same blocks in partitions that hold about a million cells each, and whole blocks."""
-        n = partitions_for_rows(self.table.sparkSession, self.count())
+        """The same blocks in partitions that hold a few million cells each, and whole blocks."""
+        n = partitions_for_rows(self.table.sparkSession, self.count(), CELLS_PER_TASK)
         return replace(self, table=self.table.repartition(n, self.layout.block))
 
     def change(self) -> DataFrame:
@@ -257,50 +363,60 @@ class CellBlocks:
             F.sum("_cells").alias("n"), (F.sum("_change") / F.sum("_cells")).alias("mean"), F.max(F.when(F.col("_cells") > 0, F.col("_largest"))).alias("largest")
         )
 
-    def _weights(self, block: _Block) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        if self.fitted:
-            return block.unpacked(self.decimals), block.alive()
-        return [np.ones(part.shape) for part in block.parts], [np.ones(part.shape, bool) for part in block.parts]
-
-    def _code(self) -> CellBlocks:
-        """What tasks need of this object: all but the tables."""
-        return replace(self, table=None, rest=None, cells_by_rows=None)
-
     def cells(self) -> DataFrame:
-        """One row for each cell."""
+        """One row for each cell.
+
+        Tasks hand over the weights of a part as one array, null for dropped cells; Spark then makes the
+        rows from the lists.
+        """
         if not self.fitted:
             return self.cells_by_rows()
-        layout, steps, own = self.layout, self.steps, self._code()
-
-        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, block in _blocks(batches, layout, steps):
-                for part, weights, alive in zip(block.parts, *own._weights(block)):
-                    texts = {c: (i, pa.array([x[n] for x in part.lists[i]], pa.string())) for i, columns in enumerate(layout.lists) for n, c in enumerate(columns)}
-                    kept, flat = np.flatnonzero(alive), weights.ravel()
-                    for first in range(0, len(kept), CELLS_PER_BATCH):
-                        at = kept[first : first + CELLS_PER_BATCH]
-                        places = [pa.array(x) for x in np.unravel_index(at, part.shape)]
-                        columns = [texts[c][1].take(places[texts[c][0]]) if c in texts else pa.repeat(pa.scalar(part.same[c], pa.string()), len(at)) for c in layout.order]
-                        yield pa.RecordBatch.from_arrays([*columns, pa.array(flat[at])], [*layout.order, layout.value])
-
-        return self.table.mapInArrow(rows, ", ".join(f"{c} string" for c in layout.order) + f", {layout.value} double")
+        layout, steps, decimals = self.layout, self.steps, self.decimals
+        fields = self.table.schema["_parts"].dataType.elementType
+
+        def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _blocks(batches, layout, steps):
+                values, alive = block.weights(decimals).values(), block.alive().values() != 0
+                if (at := block.held("_at")) is not None:
+                    full = np.zeros(len(alive))
+                    full[at] = values
+                    values = full
+                parts = block.row.column("_parts").flatten()
+                ends = pa.array(np.cumsum([0, *(part.size for part in block.parts)]), pa.int32())
+                name = pa.repeat(block.row.column(layout.block)[0], len(parts))
+                weights = pa.ListArray.from_arrays(ends, pa.array(values, mask=~alive))
+                yield pa.RecordBatch.from_arrays([name, *parts.flatten(), weights], [layout.block, *fields.names, "_weights"])
+
+        kept = self.table.select(layout.block).schema
+        for f in fields:
+            kept = kept.add(f)
+        parts = self.table.mapInArrow(weighed, kept.add("_weights", ArrayType(DoubleType())))
+        same = [layout.block, *layout.shared]
+        lists = [(F.col(f"_l{i}"), columns) for i, columns in enumerate(layout.lists)]
+        first, others = list_product(lists[:1]), list_product(lists[1:])
+        outer = parts.select(*same, "_weights", others.alias("_others"), first.alias("_first")).select(*same, "_weights", "_others", F.posexplode("_first").alias("_i", "_x"))
+        inner = outer.select(*same, "_weights", "_i", "_x", F.size("_others").alias("_n"), F.posexplode("_others").alias("_j", "_y"))
+        source = {c: F.col(c) for c in same} | {c: F.col("_x" if c in layout.lists[0] else "_y")[c] for columns in layout.lists for c in columns}
+        weight = F.get("_weights", F.col("_i") * F.col("_n") + F.col("_j"))
+        return inner.select(*[source[c].alias(c) for c in layout.order], weight.alias(layout.value)).where(F.col(layout.value).isNotNull())
 
     def sums(self, *keys: str) -> DataFrame:
         """Cells grouped by ``keys``: their summed weights, their number, and how many weigh 0.
 
         Each block adds up its own cells, so no rows of cells are made.
         """
-        layout, steps, own = self.layout, self.steps, self._code()
+        layout, decimals, fitted = self.layout, self.decimals, self.fitted
+        steps, axes = self.steps if fitted else (), layout.axes(keys)
 
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, block in _blocks(batches, layout, steps):
-                for part, weights, alive in zip(block.parts, *own._weights(block)):
-                    n = part.sums(alive, keys)
+            for block in _blocks(batches, layout, steps):
+                weights, alive = block.weights(decimals), block.alive()
+                for i, part in enumerate(block.parts):
+                    n = alive.sums(i, axes)
                     some = np.flatnonzero(n)
-                    labels = part.labels(keys)
-                    texts = [pa.array([labels[i][k] for i in some], pa.string()) for k in range(len(keys))]
-                    numbers = [part.sums(np.where(alive, weights, 0.0), keys)[some], n[some], part.sums(alive & (weights == 0), keys)[some]]
-                    yield pa.RecordBatch.from_arrays([*texts, *numbers], [*keys, layout.value, "n_cells", "zero_cells"])
+                    zero = n - weights.sums(i, axes, some=True)
+                    numbers = [weights.sums(i, axes)[some], n[some].astype(np.int64), zero[some].astype(np.int64)]
+                    yield pa.RecordBatch.from_arrays([*part.labels(keys, axes, some), *map(pa.array, numbers)], [*keys, layout.value, "n_cells", "zero_cells"])
 
         found = self.table.mapInArrow(rows, ", ".join(f"{k} string" for k in keys) + f", {layout.value} double, n_cells long, zero_cells long")
         if not self.fitted and self.rest is not None:

@@ -40,7 +40,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rakeweave.operators.blocks import CellBlocks
+from rakeweave.operators.blocks import CELLS_PER_TASK, CellBlocks
 from rakeweave.operators.margins import Margin, assert_unique_keys
 from rakeweave.sizing import partitions_for_rows
 from rakeweave.storage import list_children, remove_own, scratch_path
@@ -358,12 +358,12 @@ def _rake_blocks(seed: CellBlocks, margins: Sequence[Margin], root: str, max_swe
     if done == 0 and not going():
         return RakeResult(fitted=seed.cells(), history=_history(spark, deltas), sweeps=0, deltas=deltas, blocks=seed)
 
-    current = seed.with_margins(margins)
+    # stored first: the lists are counted, dealt and joined, and each use would derive them again
+    current = replace(seed, table=store.stored_table("lists", seed.table)).with_margins(margins)
     if done == 0 and not store.has_work("work_0000"):
-        current = replace(current, table=store.stored_table("lists", current.table))
-        current.dealt().table.write.mode("overwrite").parquet(f"{root}/work_0000")
+        current.table.write.mode("overwrite").parquet(f"{root}/work_0000")
     current = replace(current, table=spark.read.parquet(f"{root}/work_{done:04d}"), decimals=round_to, fitted=done > 0)
-    per_file = -(-current.table.count() // partitions_for_rows(spark, current.count())) or 1
+    per_file = -(-current.table.count() // partitions_for_rows(spark, current.count(), CELLS_PER_TASK)) or 1
     ran = 0
     while going() and (stop_after is None or ran < stop_after):
         started, done, ran = time.time(), done + 1, ran + 1
@@ -379,7 +379,7 @@ def _rake_blocks(seed: CellBlocks, margins: Sequence[Margin], root: str, max_swe
         while len(store.own) > 2:
             remove_own(spark, f"{root}/{store.own.pop(0)}")
         _log.info("sweep %d: delta %.6g in %.1f s", done, deltas[-1], time.time() - started)
-    return RakeResult(fitted=current.cells(), history=_history(spark, deltas), sweeps=done, deltas=deltas, finished=not going(), blocks=current)
+    return RakeResult(fitted=current.dealt().cells(), history=_history(spark, deltas), sweeps=done, deltas=deltas, finished=not going(), blocks=current)
 
 
 def rake(

@@ -30,7 +30,9 @@ from rakeweave.plans.census import (
     Census,
     margin_keys,
 )
+from rakeweave.plans.jobs import fit_census
 from rakeweave.sources.crosstabs import CROSSTAB_TABLES, cell_key
+from rakeweave.storage import scratch_path
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -302,9 +304,9 @@ def margin_totals(spark: SparkSession, folder: str) -> DataFrame:
     return _first_step(spark, folder).sums(*keys).select(*keys, F.col("persons").alias("current"), "n_cells")
 
 
-def _census_rake(spark: SparkSession, folder: str, **kwargs):
-    census = Census(spark, folder)
-    return _rake(census.seed_blocks(), census.rake_margins(), partition_keys=PARTITION_KEYS, **kwargs)
+def _census_rake(spark: SparkSession, folder: str, **kwargs) -> RakeResult:
+    """Fits under a fresh folder, where the margins are stored once for all that reads them."""
+    return fit_census(Census(spark, folder), scratch_path(spark, "fit"), **kwargs)
 
 
 def rake_sweep(spark: SparkSession, folder: str) -> DataFrame:

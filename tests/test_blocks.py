@@ -48,3 +48,12 @@ def test_blocks_fit_as_rows_do(lists, tmp_path, decimals):
     cells = {tuple(r)[:-1]: r.persons for r in got.fitted.collect()}
     assert cells == pytest.approx({tuple(r)[:-1]: r.persons for r in want.fitted.collect()}) and cells
     assert got.deltas == pytest.approx(want.deltas) and got.sweeps == 3
+
+
+def test_groups_are_added_up_without_their_cells(spark):
+    """27 billion cells: far more than fit in memory, but sums over three short lists."""
+    labels = spark.range(3000).select(F.lit("a").alias("area"), F.lit("m").alias("sex"), F.col("id").cast("string").alias("x"))
+    lists = [labels.withColumnRenamed("x", c) for c in ORDER[2:]]
+    blocks = product_blocks(lists[0], lists[1:], ["area", "sex"], ORDER, None)
+    assert blocks.sums("area", "sex").first().n_cells == 3000**3
+    assert {r.n_cells for r in blocks.sums("home").collect()} == {3000**2}
