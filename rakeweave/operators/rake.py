@@ -25,7 +25,7 @@ Physical design, chosen for very large seeds and margins of any size:
   the restart point: a rerun with the same state folder resumes after the last finished sweep.
 
 Seeds that are products of lists can be given as ``CellBlocks`` instead of rows. They are fitted as they
-are, by the same rules, and their state is stored packed.
+are, by the same rules; once rounded, their state lists only the cells above 0.
 """
 
 from __future__ import annotations
@@ -346,7 +346,7 @@ def _keep_going(done: int, deltas: list[float], max_sweeps: int | None, tol: flo
 
 def _rake_blocks(seed: CellBlocks, margins: Sequence[Margin], root: str, max_sweeps: int | None, tol: float | None,
                  round_to: int | None, stop_after: int | None, log_from: str | None) -> RakeResult:
-    """``rake`` for a seed of blocks: a sweep reads the packed state and writes the next one."""
+    """``rake`` for a seed of blocks: a sweep reads the stored state and writes the next one."""
     spark = seed.table.sparkSession
     store = _StateStore(spark, root, [], 0)
     logged = store.logged()
