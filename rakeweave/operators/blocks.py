@@ -8,6 +8,7 @@ sex), and in it one list of labels for each table that the seed was made from.
 The weights of a part are a product of factors, one table for each margin, until they are first rounded.
 The total of a margin's group is then a sum over small tables, so it does not touch the cells. Rounding
 leaves most cells of a detailed table at 0, where they stay; after it, only the others are listed.
+Only factors are stored, those of every sweep: they give the rounded weights again, and are far smaller.
 
 A block is bounded by the labels of its margins, not by the number of areas. Rows of cells are made only
 where a caller asks for cells.
@@ -33,9 +34,7 @@ CELLS_PER_TASK = 4_000_000
 STATE = {
     "_groups": "array<array<int>>",  # for each margin, the group of every combination of its labels, -1 for none
     "_targets": "array<array<double>>",  # for each margin, the target of every group
-    "_factors": "array<array<double>>",  # for each margin, the factor of every group, if weights are not rounded
-    "_at": "array<bigint>",  # the cells above 0, if weights are rounded
-    "_units": "array<bigint>",  # their weights in units of the last decimal
+    "_factors": "array<array<array<double>>>",  # for each sweep and margin, the factor of every group; one product of all sweeps without rounding
     "_cells": "bigint",
     "_change": "double",
     "_largest": "double",
@@ -71,6 +70,11 @@ class Step:
         return f"_m{self.number}"
 
 
+def _arrays(values: pa.Array) -> np.ndarray | list:
+    """The numbers of an array, in lists as they are nested there."""
+    return [_arrays(x.values) for x in values] if pa.types.is_list(values.type) else values.to_numpy()
+
+
 def _tuples(columns: Sequence[pa.Array], n: int) -> list[tuple]:
     return list(zip(*(x.to_pylist() for x in columns))) if columns else [()] * n
 
@@ -139,6 +143,7 @@ class _Listed:
 
     def __init__(self, parts: Sequence[_Part], at: np.ndarray, weights: np.ndarray):
         self.parts = parts
+        self.at = at
         starts = np.cumsum([0, *(part.size for part in parts)])
         cuts = np.searchsorted(at, starts[1:-1])
         self.weights = np.split(weights, cuts)
@@ -181,12 +186,10 @@ class _Block:
                 self.groups.append(np.split(groups, np.cumsum(sizes)[:-1]))
             self.targets = self.held("_targets")
 
-    def held(self, column: str) -> np.ndarray | list[np.ndarray] | None:
-        """The array, or the arrays, that the row has in ``column``."""
+    def held(self, column: str) -> list | None:
+        """The arrays that the row has in ``column``."""
         values = self.row.column(column)[0].values
-        if values is None:
-            return None
-        return [x.values.to_numpy() for x in values] if pa.types.is_list(values.type) else values.to_numpy()
+        return None if values is None else _arrays(values)
 
     def changed(self, new: dict) -> pa.RecordBatch:
         """The row with new values in some columns of its state, without the rows of the margins."""
@@ -248,27 +251,31 @@ class _Block:
         return factors
 
     def weights(self, decimals: int | None) -> _Factored | _Listed:
-        """The weights as stored; 1 before the first sweep."""
-        if self.steps and (at := self.held("_at")) is not None:
-            return _Listed(self.parts, at, self.held("_units") / 10.0**decimals)
+        """The weights after the sweeps whose factors are stored; 1 before the first."""
         out = _Factored(self.parts, len(self.steps))
-        for step, factors in enumerate((self.held("_factors") if self.steps else None) or []):
-            self.scale(step, out, factors)
+        for factors in (self.held("_factors") if self.steps else None) or []:
+            for step, found in enumerate(factors):
+                self.scale(step, out, found)
+            if decimals is not None:
+                units = np.floor(out.values() * 10.0**decimals + 0.5)
+                kept = np.flatnonzero(units)
+                out = _Listed(self.parts, out.at[kept] if isinstance(out, _Listed) else kept, units[kept] / 10.0**decimals)
         return out
 
-    def swept(self, given: dict[int, np.ndarray], decimals: int | None) -> pa.RecordBatch:
-        """The row after one sweep."""
-        weights = self.weights(decimals)
-        before = weights.values()
+    def swept(self, given: dict[int, np.ndarray], decimals: int | None, measured: bool) -> pa.RecordBatch:
+        """The row after one sweep; its change takes the weights of all cells and is found if ``measured``."""
+        weights, stored = self.weights(decimals), self.held("_factors") or []
+        before = weights.values() if measured else None
         factors = self.fit(weights, given, len(self.steps))
-        after, new = weights.values(), {}
         if decimals is None:
-            new["_factors"] = [x * y for x, y in zip(factors, self.held("_factors") or np.ones(len(factors)))]
+            new = {"_factors": [[x * y for x, y in zip(factors, stored[0])] if stored else factors]}
         else:
-            units = np.floor(after * 10.0**decimals + 0.5)
-            after, kept = units / 10.0**decimals, np.flatnonzero(units)
-            at = self.held("_at")
-            new |= {"_at": kept if at is None else at[kept], "_units": units[kept].astype(np.int64)}
+            new = {"_factors": [*stored, factors]}
+        if not measured:
+            return self.changed(new)
+        after = weights.values()
+        if decimals is not None:
+            after = np.floor(after * 10.0**decimals + 0.5) / 10.0**decimals
         moved = np.abs(after - before)
         if isinstance(weights, _Factored):  # a listed cell is never one that was dropped
             alive = self.alive().values()
@@ -324,9 +331,9 @@ class CellBlocks:
         kept = table.drop(*[step.column for step in steps]).schema
         return replace(self, table=table.mapInArrow(numbered, kept), steps=tuple(steps))
 
-    def sweep(self, decimals: int | None) -> CellBlocks:
+    def sweep(self, decimals: int | None, measured: bool = True) -> CellBlocks:
         """The blocks after one sweep. Totals of margins without the block column are added up over all
-        blocks first, which takes a pass of its own for each such margin."""
+        blocks first, which takes a pass of its own for each such margin. ``change`` needs a measured sweep."""
         layout, steps, given = self.layout, self.steps, {}
         for step in steps:
             if step.rows is None:
@@ -348,7 +355,7 @@ class CellBlocks:
 
         def swept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _blocks(batches, layout, steps):
-                yield block.swept(given, decimals)
+                yield block.swept(given, decimals, measured)
 
         return replace(self, table=self.table.mapInArrow(swept, self.table.schema), decimals=decimals, fitted=True)
 
@@ -376,11 +383,11 @@ class CellBlocks:
 
         def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _blocks(batches, layout, steps):
-                values, alive = block.weights(decimals).values(), block.alive().values() != 0
-                if (at := block.held("_at")) is not None:
-                    full = np.zeros(len(alive))
-                    full[at] = values
-                    values = full
+                weights, alive = block.weights(decimals), block.alive().values() != 0
+                values = weights.values()
+                if isinstance(weights, _Listed):
+                    values = np.zeros(len(alive))
+                    values[weights.at] = weights.values()
                 parts = block.row.column("_parts").flatten()
                 ends = pa.array(np.cumsum([0, *(part.size for part in block.parts)]), pa.int32())
                 name = pa.repeat(block.row.column(layout.block)[0], len(parts))
@@ -401,27 +408,41 @@ class CellBlocks:
         return inner.select(*[source[c].alias(c) for c in layout.order], weight.alias(layout.value)).where(F.col(layout.value).isNotNull())
 
     def sums(self, *keys: str) -> DataFrame:
-        """Cells grouped by ``keys``: their summed weights, their number, and how many weigh 0.
+        """Cells grouped by ``keys``: their summed weights, their number, and how many weigh 0."""
+        values = [F.get("_keys", F.lit(i)).alias(k) for i, k in enumerate(keys)]
+        return self.sums_of_each([keys]).select(*values, self.layout.value, "n_cells", "zero_cells")
+
+    def sums_of_each(self, groupings: Sequence[Sequence[str]]) -> DataFrame:
+        """``sums`` for several lists of keys in one pass over the blocks.
 
-        Each block adds up its own cells, so no rows of cells are made.
+        ``_grouping`` is the number of the list, from 0, and ``_keys`` has the values of its keys. Each
+        block adds up its own cells, so no rows of cells are made.
         """
         layout, decimals, fitted = self.layout, self.decimals, self.fitted
-        steps, axes = self.steps if fitted else (), layout.axes(keys)
+        steps = self.steps if fitted else ()
+        groupings = [(number, keys, layout.axes(keys)) for number, keys in enumerate(groupings)]
 
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _blocks(batches, layout, steps):
                 weights, alive = block.weights(decimals), block.alive()
-                for i, part in enumerate(block.parts):
-                    n = alive.sums(i, axes)
-                    some = np.flatnonzero(n)
-                    zero = n - weights.sums(i, axes, some=True)
-                    numbers = [weights.sums(i, axes)[some], n[some].astype(np.int64), zero[some].astype(np.int64)]
-                    yield pa.RecordBatch.from_arrays([*part.labels(keys, axes, some), *map(pa.array, numbers)], [*keys, layout.value, "n_cells", "zero_cells"])
-
-        found = self.table.mapInArrow(rows, ", ".join(f"{k} string" for k in keys) + f", {layout.value} double, n_cells long, zero_cells long")
+                for number, keys, axes in groupings:
+                    for i, part in enumerate(block.parts):
+                        n = alive.sums(i, axes)
+                        some = np.flatnonzero(n)
+                        zero = n - weights.sums(i, axes, some=True)
+                        turned = np.arange(len(keys) * len(some)).reshape(len(keys), -1).T.ravel()  # from columns to rows
+                        labels = pa.concat_arrays(part.labels(keys, axes, some)).take(pa.array(turned))
+                        found = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1) * len(keys), pa.int32()), labels)
+                        numbers = [weights.sums(i, axes)[some], n[some].astype(np.int64), zero[some].astype(np.int64)]
+                        columns = [pa.repeat(pa.scalar(number, pa.int32()), len(some)), found, *map(pa.array, numbers)]
+                        yield pa.RecordBatch.from_arrays(columns, ["_grouping", "_keys", layout.value, "n_cells", "zero_cells"])
+
+        found = self.table.mapInArrow(rows, f"_grouping int, _keys array<string>, {layout.value} double, n_cells long, zero_cells long")
         if not self.fitted and self.rest is not None:
-            found = found.unionByName(self.rest.select(*keys, F.lit(1.0).alias(layout.value), F.lit(1).cast("long").alias("n_cells"), F.lit(0).cast("long").alias("zero_cells")))
-        return found.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in (layout.value, "n_cells", "zero_cells")])
+            ones = [F.lit(1.0).alias(layout.value), F.lit(1).cast("long").alias("n_cells"), F.lit(0).cast("long").alias("zero_cells")]
+            for number, keys, _ in groupings:
+                found = found.unionByName(self.rest.select(F.lit(number).alias("_grouping"), F.array(*keys).alias("_keys"), *ones))
+        return found.groupBy("_grouping", "_keys").agg(*[F.sum(c).alias(c) for c in (layout.value, "n_cells", "zero_cells")])
 
 
 def product_blocks(base: DataFrame, others: Sequence[DataFrame], on: Sequence[str], order: Sequence[str], cells: Callable[[], DataFrame]) -> CellBlocks:

@@ -25,7 +25,7 @@ Physical design, chosen for very large seeds and margins of any size:
   the restart point: a rerun with the same state folder resumes after the last finished sweep.
 
 Seeds that are products of lists can be given as ``CellBlocks`` instead of rows. They are fitted as they
-are, by the same rules; once rounded, their state lists only the cells above 0.
+are, by the same rules; their state is the factors of every sweep, not the cells.
 """
 
 from __future__ import annotations
@@ -83,7 +83,7 @@ def rake_step(cells: DataFrame | CellBlocks, margin: Margin, weight: str = "pers
     """
     if isinstance(cells, CellBlocks):
         if on_zero == "keep":
-            return cells.with_margins([margin]).sweep(None)
+            return cells.with_margins([margin]).sweep(None, measured=False)
         cells = cells.cells()
     keys = list(margin.keys)
     targets = margin.df.select(*keys, F.col(margin.value).cast("double").alias("_target"))

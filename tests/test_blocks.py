@@ -57,3 +57,20 @@ def test_groups_are_added_up_without_their_cells(spark):
     blocks = product_blocks(lists[0], lists[1:], ["area", "sex"], ORDER, None)
     assert blocks.sums("area", "sex").first().n_cells == 3000**3
     assert {r.n_cells for r in blocks.sums("home").collect()} == {3000**2}
+
+
+def test_state_of_a_fit_does_not_grow_with_its_cells(spark, tmp_path):
+    """A million cells above 0 from three lists of 100 labels: a sweep stores factors, not their weights."""
+    labels = spark.range(100).select(F.lit("a").alias("area"), F.lit("m").alias("sex"), F.col("id").cast("string").alias("x"))
+    lists = [labels.withColumnRenamed("x", c) for c in ORDER[2:]]
+    margins = [Margin(c, df.withColumn("freq", F.col(c).cast("double") * 1e4 + 1e6), ["area", "sex", c]) for c, df in zip(ORDER[2:], lists)]
+    fit = rake(product_blocks(lists[0], lists[1:], ["area", "sex"], ORDER, None), margins, max_sweeps=2, tol=None, state_dir=str(tmp_path))
+    assert fit.blocks.sums("area").first().zero_cells == 0
+    assert sum(f.stat().st_size for f in tmp_path.glob("work_0002/*.parquet")) < 100_000
+
+
+def test_groups_of_several_keys_are_added_up_at_once(lists):
+    _, blocks = _both(lists)
+    groupings = [["area", "sex"], ["home"]]
+    found = {(r[0], *r._keys): r.n_cells for r in blocks.sums_of_each(groupings).collect()}
+    assert found == {(i, *tuple(r)[: len(keys)]): r.n_cells for i, keys in enumerate(groupings) for r in blocks.sums(*keys).collect()}
