@@ -30,11 +30,14 @@ from rakeweave.plans.census import (
     Census,
     margin_keys,
 )
-from rakeweave.plans.jobs import fit_census
+from rakeweave.plans.jobs import fit_census, store_seed
 from rakeweave.sources.crosstabs import CROSSTAB_TABLES, cell_key
 from rakeweave.storage import scratch_path
 
 
+AREA_MARGINS = RAKE_ORDER[:-1]  # all but the national one
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
@@ -294,8 +297,8 @@ def rake_step_assist(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _first_step(spark: SparkSession, folder: str) -> CellBlocks:
-    census = Census(spark, folder)
-    return rake_step(census.seed_blocks(), Margin("pop2", census.margin("pop2"), margin_keys("pop2")))
+    margins, seed = store_seed(spark, folder, scratch_path(spark, "first_step"), AREA_MARGINS)
+    return rake_step(seed, Margin("pop2", margins["pop2"], margin_keys("pop2")))
 
 
 def margin_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,22 +356,27 @@ def minimum_slice(spark: SparkSession, folder: str) -> DataFrame:
 
 def rake_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     """Margin targets no seed cell matches, and seed cell groups no margin row matches."""
-    census = Census(spark, folder)
-    seed = census.seed_blocks()
+    margins, seed = store_seed(spark, folder, scratch_path(spark, "unmatched"))
+    cells = seed.sums_of_each([margin_keys(name) for name in RAKE_ORDER]).select("_grouping", "_keys", F.col("n_cells").alias("n"))
+    paired = _targets(margins).join(cells, ["_grouping", "_keys"], "full").where("grp is null or n is null")
+    label = F.array_join("_keys", "|", "")
+    return paired.select(
+        F.get(F.array(*[F.lit(name) for name in RAKE_ORDER]), "_grouping").alias("margin"),
+        F.when(F.col("n").isNull(), "target").otherwise("cell").alias("kind"),
+        F.coalesce("grp", label).alias("grp"), F.coalesce("n", F.lit(0)).alias("n"), "freq",
+    )
+
+
+def _targets(margins: dict[str, DataFrame]) -> DataFrame:
+    """The rows of pop2 to pop8 in one table, with keys as ``CellBlocks.sums_of_each`` gives them.
+
+    ``_keys`` is null where one of them is, so that such a row matches no cell.
+    """
     parts = []
-    for name in RAKE_ORDER:
+    for number, name in enumerate(RAKE_ORDER):
         keys = margin_keys(name)
-        margin = census.margin(name)
-        groups = seed.sums(*keys).select(*keys, F.col("n_cells").alias("n"))
-        targets = margin.join(groups, keys, "left_anti").select(
-            F.lit(name).alias("margin"), F.lit("target").alias("kind"), group_label(keys).alias("grp"),
-            F.lit(0).cast("bigint").alias("n"), F.col("freq"),
-        )
-        cells = groups.join(margin.select(*keys), keys, "left_anti").select(
-            F.lit(name).alias("margin"), F.lit("cell").alias("kind"), group_label(keys).alias("grp"),
-            F.col("n"), F.lit(None).cast("double").alias("freq"),
-        )
-        parts += [targets, cells]
+        known = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+        parts.append(margins[name].select(F.lit(number).alias("_grouping"), F.when(known, F.array(*keys)).alias("_keys"), group_label(keys).alias("grp"), "freq"))
     return _union(parts)
 
 
@@ -388,16 +396,16 @@ def fit_report(spark: SparkSession, folder: str, fitted: DataFrame | CellBlocks
     """Fitted total beside target for every group of every margin."""
     census = Census(spark, folder)
     fitted = fitted if fitted is not None else _census_rake(spark, folder).blocks
-    parts = []
-    for name in RAKE_ORDER:
-        keys = margin_keys(name)
-        sums = fitted_sums(spark, folder, fitted, keys).select(*keys, F.col("persons").alias("_fitted"))
-        joined = census.margin(name).join(sums, keys, "left")
-        parts.append(joined.select(
-            F.lit(name).alias("margin"), group_label(keys).alias("grp"), F.col("freq").alias("target"),
-            F.coalesce("_fitted", F.lit(0.0)).alias("fitted"),
-        ))
-    return _union(parts).withColumn("diff", F.col("fitted") - F.col("target"))
+    groupings = [margin_keys(name) for name in RAKE_ORDER]
+    if isinstance(fitted, CellBlocks):
+        sums = fitted.sums_of_each(groupings).select("_grouping", "_keys", "persons")
+    else:
+        sums = _union([fitted_sums(spark, folder, fitted, keys).select(F.lit(i).alias("_grouping"), F.array(*keys).alias("_keys"), "persons") for i, keys in enumerate(groupings)])
+    targets = _targets({name: census.margin(name) for name in RAKE_ORDER})
+    return targets.join(sums, ["_grouping", "_keys"], "left").select(
+        F.get(F.array(*[F.lit(name) for name in RAKE_ORDER]), "_grouping").alias("margin"),
+        "grp", F.col("freq").alias("target"), F.coalesce("persons", F.lit(0.0)).alias("fitted"),
+    ).withColumn("diff", F.col("fitted") - F.col("target"))
 
 
 def fitted_area_totals(spark: SparkSession, folder: str, fitted: DataFrame | None = None) -> DataFrame:
