@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import threading
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import Window
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rakeweave.operators.rake import rake
 from rakeweave.operators.margins import Margin
+from rakeweave.parallel import together
 from rakeweave.plans import detail, jobs
 from rakeweave.plans.census import Census, margin_keys
 from rakeweave.sources.crosstabs import CROSSTAB_TABLES, cell_key
@@ -86,3 +90,24 @@ def test_republished_population_equals_two_separate_fits(spark, data_root, tmp_p
         assert {(r.area_code, r.indigenous): r[name] for r in got if r[name] is not None} == pytest.approx(want, abs=0.5)
     first, revised = (sum(r[name] or 0 for r in got if r.area_code == area) for name in ("first_persons", "revised_persons"))
     assert revised > 1.5 * first  # the correction shows
+
+
+def test_both_editions_are_fitted_at_once_and_published_in_order(spark, data_root, tmp_path, monkeypatch):
+    """Each fit waits until the other runs too, which never happens if one follows the other."""
+    both = threading.Barrier(2)
+
+    def fit(census, out):
+        both.wait(timeout=60)
+        persons = 1.0 if out.endswith("first") else 2.0
+        return SimpleNamespace(fitted=spark.createDataFrame([("a", "TRUE", persons)], "area_code string, indigenous string, persons double"))
+
+    monkeypatch.setattr(detail, "fit_census", fit)
+    got = detail.republish_population(spark, f"{data_root}/sf0.001", str(tmp_path))
+    assert [tuple(r) for r in got.collect()] == [("a", "TRUE", 1.0, 2.0)]
+    assert read_published(spark, f"{tmp_path}/population").first().persons == 2.0
+
+
+def test_a_failure_among_jobs_run_together_is_raised(spark):
+    assert together(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2] and together(spark, len, []) == []
+    with pytest.raises(ZeroDivisionError):
+        together(spark, lambda n: 1 // n, [1, 0])
